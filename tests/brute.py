@@ -144,3 +144,55 @@ def top_k_daily(scores: dict, k: int) -> list[tuple]:
         for rank, (neg, pid) in enumerate(sorted(per[t])[:k], start=1):
             out.append((t, rank, pid, -neg))
     return out
+
+
+def components(nodes: set, pairs: set) -> dict:
+    """node -> smallest node of its component, by breadth-first search."""
+    adj = defaultdict(set)
+    for a, b in pairs:
+        adj[a].add(b)
+        adj[b].add(a)
+    label = {}
+    for n in sorted(nodes):
+        if n in label:
+            continue
+        stack = [n]
+        label[n] = n
+        while stack:
+            x = stack.pop()
+            for y in adj[x]:
+                if y in nodes and y not in label:
+                    label[y] = n
+                    stack.append(y)
+    return label
+
+
+def daily_ranges(folder: str) -> dict:
+    """(day, comment_id) -> range, by the daily rules."""
+    c_rows = records(load(folder, "feed_comments"))
+    l_rows = records(load(folder, "comment_likes"))
+    f_rows = records(load(folder, "friend_links"))
+    first = {}
+    for r in c_rows:
+        first[r["comment_id"]] = min(first.get(r["comment_id"], 10**9), r["day"])
+    likers = defaultdict(set)
+    for r in l_rows:
+        if first.get(r["comment_id"]) == r["day"]:
+            likers[(r["day"], r["comment_id"])].add(r["user_id"])
+    edge_day = {}
+    for r in f_rows:
+        a, b = r["user_id_1"], r["user_id_2"]
+        if a == b:
+            continue
+        key = (min(a, b), max(a, b))
+        edge_day[key] = min(edge_day.get(key, 10**9), r["day"])
+    out = {}
+    for cid, d in first.items():
+        users = likers.get((d, cid), set())
+        pairs = {p for p, fd in edge_day.items() if fd <= d and p[0] in users and p[1] in users}
+        lab = components(users, pairs)
+        sizes = defaultdict(int)
+        for v in lab.values():
+            sizes[v] += 1
+        out[(d, cid)] = max(sizes.values()) if sizes else 0
+    return out
