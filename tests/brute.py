@@ -196,3 +196,75 @@ def daily_ranges(folder: str) -> dict:
             sizes[v] += 1
         out[(d, cid)] = max(sizes.values()) if sizes else 0
     return out
+
+
+EVENT_POST_ORDER = ["ts", "day", "user_id", "post", "user_name"]
+EVENT_COMMENT_ORDER = ["ts", "day", "user_id", "comment", "user_name", "comment_replied", "post_commented"]
+
+
+def event_threads(folder: str):
+    """post_id -> (post ts, expiry, [item ts, ...]) by the event rules."""
+    posts = earliest(records(load(folder, "feed_posts")), "post_id", EVENT_POST_ORDER)
+    comments = earliest(records(load(folder, "feed_comments")), "comment_id", EVENT_COMMENT_ORDER)
+    rts = roots(posts, comments)
+    items = defaultdict(list)
+    for pid, r in posts.items():
+        items[pid].append(r["ts"])
+    for cid, r in comments.items():
+        post, _, status = rts[cid]
+        if status == "rooted" and r["ts"] >= posts[post]["ts"]:
+            items[post].append(r["ts"])
+    out = {}
+    for pid, tss in items.items():
+        tss = sorted(tss)
+        exp = None
+        for i, t in enumerate(tss):
+            if i + 1 == len(tss) or tss[i + 1] - t >= 10 * DAY:
+                exp = t + 10 * DAY
+                break
+        out[pid] = (posts[pid]["ts"], exp, [t for t in tss if t < exp])
+    return out
+
+
+def event_score(ts, at):
+    return max(0, 10 - int((at - ts) // DAY))
+
+
+def event_top(threads: dict, at, k: int = 3):
+    live = []
+    for pid, (born, exp, tss) in threads.items():
+        if born <= at < exp:
+            s = sum(event_score(t, at) for t in tss if t <= at)
+            if s > 0:
+                live.append((-s, pid))
+    return [(rank, pid, -neg) for rank, (neg, pid) in enumerate(sorted(live)[:k], start=1)]
+
+
+def window_ranges(folder: str, at, window: dt.timedelta) -> dict:
+    """comment_id -> (likers, range) for the comments in the window at ``at``."""
+    c_rows = records(load(folder, "feed_comments"))
+    l_rows = records(load(folder, "comment_likes"))
+    f_rows = records(load(folder, "friend_links"))
+    first = {}
+    for r in c_rows:
+        cid = r["comment_id"]
+        first[cid] = min(first[cid], r["ts"]) if cid in first else r["ts"]
+    cands = {c for c, t in first.items() if at - window <= t <= at}
+    likers = defaultdict(set)
+    for r in l_rows:
+        if r["comment_id"] in cands and r["ts"] <= at:
+            likers[r["comment_id"]].add(r["user_id"])
+    pairs = set()
+    for r in f_rows:
+        a, b = r["user_id_1"], r["user_id_2"]
+        if a != b and r["ts"] <= at:
+            pairs.add((min(a, b), max(a, b)))
+    out = {}
+    for c in cands:
+        users = likers.get(c, set())
+        sub = {p for p in pairs if p[0] in users and p[1] in users}
+        sizes = defaultdict(int)
+        for v in components(users, sub).values():
+            sizes[v] += 1
+        out[c] = (len(users), max(sizes.values()) if sizes else 0)
+    return out
