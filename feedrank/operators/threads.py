@@ -6,8 +6,9 @@ post reached by following parents. Chains can be hundreds deep and arrive in
 any order, so roots are resolved by pointer doubling: each round replaces an
 unresolved comment's pointer with its parent's pointer, which halves the
 remaining distance. A chain of depth ``L`` resolves in about ``log2(L)``
-rounds, each one shuffle join over the still-unresolved comments, with the
-lineage cut after every round.
+jumps, each one shuffle join of the still-unresolved comments with their
+parents; the state is written out after every two jumps, which cuts the
+lineage and makes the round's result survive the loss of an executor.
 
 Chains that end at an unknown id or at a comment without a parent are marked
 as such. Rows still unresolved when a round resolves nothing new lie on, or
@@ -81,26 +82,9 @@ def resolve_roots(parents: DataFrame, post_ids: DataFrame, max_rounds: int = 64)
     rounds = 0
     while pending_count > 0 and rounds < max_rounds:
         rounds += 1
-        pending = state.where(F.col("status") == PENDING)
-        done = state.where(F.col("status") != PENDING)
-        parent = state.select(
-            F.col("comment_id").alias("ptr"),
-            F.col("ptr").alias("p_ptr"),
-            F.col("hops").alias("p_hops"),
-            F.col("post_id").alias("p_post"),
-            F.col("depth").alias("p_depth"),
-            F.col("status").alias("p_status"),
-        )
-        p_status = F.col("p_status")
-        stepped = pending.join(parent, "ptr", "left").select(
-            "comment_id",
-            F.when(p_status == PENDING, F.col("p_ptr")).alias("ptr"),
-            F.when(p_status == PENDING, F.col("hops") + F.col("p_hops")).alias("hops"),
-            F.when(p_status == ROOTED, F.col("p_post")).alias("post_id"),
-            F.when(p_status == ROOTED, F.col("hops") + F.col("p_depth")).alias("depth"),
-            F.when(p_status.isNull(), F.lit(UNKNOWN_PARENT)).otherwise(p_status).alias("status"),
-        )
-        state = cut_lineage(done.unionByName(stepped))
+        # Two pointer jumps per written round halve the number of jobs; the
+        # plan of one round stays small.
+        state = cut_lineage(_jump(_jump(state)))
         still = state.where(F.col("status") == PENDING).count()
         if still == pending_count:
             break
@@ -109,6 +93,30 @@ def resolve_roots(parents: DataFrame, post_ids: DataFrame, max_rounds: int = 64)
     return state.select("comment_id", "post_id", "depth", status.alias("status"))
 
 
+def _jump(state: DataFrame) -> DataFrame:
+    """One pointer jump: every pending comment takes over its parent's state."""
+    pending = state.where(F.col("status") == PENDING)
+    done = state.where(F.col("status") != PENDING)
+    parent = state.select(
+        F.col("comment_id").alias("ptr"),
+        F.col("ptr").alias("p_ptr"),
+        F.col("hops").alias("p_hops"),
+        F.col("post_id").alias("p_post"),
+        F.col("depth").alias("p_depth"),
+        F.col("status").alias("p_status"),
+    )
+    p_status = F.col("p_status")
+    stepped = pending.join(parent, "ptr", "left").select(
+        "comment_id",
+        F.when(p_status == PENDING, F.col("p_ptr")).alias("ptr"),
+        F.when(p_status == PENDING, F.col("hops") + F.col("p_hops")).alias("hops"),
+        F.when(p_status == ROOTED, F.col("p_post")).alias("post_id"),
+        F.when(p_status == ROOTED, F.col("hops") + F.col("p_depth")).alias("depth"),
+        F.when(p_status.isNull(), F.lit(UNKNOWN_PARENT)).otherwise(p_status).alias("status"),
+    )
+    return done.unionByName(stepped)
+
+
 def thread_roots(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Roots of deduplicated ``comments`` among the ids of ``posts``."""
     return resolve_roots(comment_parents(comments), posts.select("post_id"))
