@@ -268,3 +268,23 @@ def window_ranges(folder: str, at, window: dt.timedelta) -> dict:
             sizes[v] += 1
         out[c] = (len(users), max(sizes.values()) if sizes else 0)
     return out
+
+
+def change_feed(threads: dict, k: int = 3):
+    """(instant, ids, scores) whenever the event-time top-k changes."""
+    instants = set()
+    for born, exp, tss in threads.values():
+        for t in tss:
+            for n in range(0, 11):
+                instants.add(t + n * DAY)
+    out = []
+    prev = None
+    for at in sorted(instants):
+        top = event_top(threads, at, k)
+        state = ([p for _, p, _ in top], [s for _, _, s in top])
+        if prev is None and not state[0]:
+            continue
+        if state != prev:
+            out.append((at, state[0], state[1]))
+            prev = state
+    return out

@@ -118,3 +118,12 @@ def test_live_posts_as_of(spark, tiny):
             counted = [t for t in tss if t <= at]
             expected[pid] = (sum(brute.event_score(t, at) for t in counted), len(counted))
     assert got == expected
+
+
+def test_change_feed_matches_replay_at_every_instant(spark, tiny):
+    from feedrank.plans import change_feed
+
+    threads = brute.event_threads(tiny)
+    expected = [(naive(a), ids, scores) for a, ids, scores in brute.change_feed(threads)]
+    got = [(r.at, r.post_ids, r.scores) for r in change_feed.top_posts_change_feed(spark, tiny).orderBy("at").collect()]
+    assert got == expected
