@@ -38,7 +38,8 @@ def liker_edges(
         cond = cond & (edges[since] <= likers[limit])
     one_end = likers.join(edges, cond).select(*keys, "src", "dst")
     other_end = likers.select(*keys, F.col("user_id").alias("dst"))
-    return one_end.join(other_end, keys + ["dst"], "left_semi").distinct()
+    both_ends = one_end.join(other_end, keys + ["dst"], "left_semi")
+    return both_ends.select(*keys, "src", "dst").distinct()
 
 
 def liker_components(likers: DataFrame, sub_edges: DataFrame, keys: list[str]) -> DataFrame:

@@ -147,3 +147,75 @@ def approx_likers_per_comment(spark: SparkSession, folder: str, rsd: float = 0.0
     return likes.groupBy("comment_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("likers_est")
     )
+
+
+# Reference SQL (DuckDB) over the feed tables as views under their names.
+
+LATE_ARRIVALS_SQL = """
+SELECT table_name, lateness, count(*) AS rows FROM (
+  SELECT 'feed_posts' AS table_name, day - (CAST(floor((epoch_us(ts) - epoch_us(TIMESTAMPTZ '2025-02-01 00:00:00+00')) / 86400000000.0) AS BIGINT) + 1) AS lateness FROM feed_posts
+  UNION ALL SELECT 'feed_comments', day - (CAST(floor((epoch_us(ts) - epoch_us(TIMESTAMPTZ '2025-02-01 00:00:00+00')) / 86400000000.0) AS BIGINT) + 1) FROM feed_comments
+  UNION ALL SELECT 'comment_likes', day - (CAST(floor((epoch_us(ts) - epoch_us(TIMESTAMPTZ '2025-02-01 00:00:00+00')) / 86400000000.0) AS BIGINT) + 1) FROM comment_likes
+  UNION ALL SELECT 'friend_links', day - (CAST(floor((epoch_us(ts) - epoch_us(TIMESTAMPTZ '2025-02-01 00:00:00+00')) / 86400000000.0) AS BIGINT) + 1) FROM friend_links
+) WHERE lateness <> 0 GROUP BY table_name, lateness
+"""
+
+DUPLICATE_ROW_COUNTS_SQL = """
+SELECT 'feed_posts' AS table_name, (SELECT count(*) FROM feed_posts) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM feed_posts)) AS distinct_rows,
+       (SELECT count(DISTINCT post_id) FROM feed_posts) AS distinct_keys
+UNION ALL SELECT 'feed_comments', (SELECT count(*) FROM feed_comments),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM feed_comments)),
+       (SELECT count(DISTINCT comment_id) FROM feed_comments)
+UNION ALL SELECT 'comment_likes', (SELECT count(*) FROM comment_likes),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM comment_likes)),
+       (SELECT count(*) FROM (SELECT DISTINCT user_id, comment_id FROM comment_likes))
+UNION ALL SELECT 'friend_links', (SELECT count(*) FROM friend_links),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM friend_links)),
+       (SELECT count(*) FROM (SELECT DISTINCT least(user_id_1, user_id_2), greatest(user_id_1, user_id_2) FROM friend_links))
+"""
+
+DAILY_ACTIVITY_COUNTS_SQL = """
+WITH firsts AS (
+  SELECT 'posts' AS kind, min(day) AS day FROM feed_posts GROUP BY post_id
+  UNION ALL SELECT 'comments', min(day) FROM feed_comments GROUP BY comment_id
+  UNION ALL SELECT 'likes', min(day) FROM comment_likes GROUP BY user_id, comment_id
+  UNION ALL SELECT 'friendships', min(day) FROM friend_links WHERE user_id_1 <> user_id_2
+            GROUP BY least(user_id_1, user_id_2), greatest(user_id_1, user_id_2)
+),
+last AS (
+  SELECT max(day) AS d FROM (SELECT day FROM feed_posts UNION ALL SELECT day FROM feed_comments
+                             UNION ALL SELECT day FROM comment_likes UNION ALL SELECT day FROM friend_links)
+),
+days AS (SELECT range AS day FROM range(1, (SELECT d FROM last) + 1))
+SELECT days.day,
+       count(*) FILTER (WHERE kind = 'posts') AS posts,
+       count(*) FILTER (WHERE kind = 'comments') AS comments,
+       count(*) FILTER (WHERE kind = 'likes') AS likes,
+       count(*) FILTER (WHERE kind = 'friendships') AS friendships
+FROM days LEFT JOIN firsts ON firsts.day = days.day GROUP BY days.day
+"""
+
+LIKES_TO_UNKNOWN_COMMENTS_SQL = """
+SELECT comment_id, count(*) AS like_rows, count(DISTINCT user_id) AS likers
+FROM comment_likes WHERE comment_id NOT IN (SELECT comment_id FROM feed_comments)
+GROUP BY comment_id
+"""
+
+LIKES_BEFORE_COMMENT_SQL = """
+WITH created AS (SELECT comment_id, min(ts) AS comment_ts FROM feed_comments GROUP BY comment_id)
+SELECT DISTINCT l.user_id, l.comment_id, l.ts AS like_ts, c.comment_ts
+FROM comment_likes l JOIN created c USING (comment_id) WHERE l.ts < c.comment_ts
+"""
+
+DAY_CALENDAR_SQL = """
+WITH d AS (SELECT day FROM feed_posts UNION ALL SELECT day FROM feed_comments
+           UNION ALL SELECT day FROM comment_likes UNION ALL SELECT day FROM friend_links),
+per AS (SELECT day, count(*) AS rows FROM d GROUP BY day),
+days AS (SELECT range AS day FROM range((SELECT min(day) FROM d), (SELECT max(day) FROM d) + 1))
+SELECT days.day,
+       TIMESTAMPTZ '2025-02-01 00:00:00+00' + (days.day - 1) * INTERVAL 1 DAY AS day_start,
+       TIMESTAMPTZ '2025-02-01 00:00:00+00' + days.day * INTERVAL 1 DAY AS day_end,
+       coalesce(per.rows, 0) AS rows
+FROM days LEFT JOIN per USING (day)
+"""

@@ -245,3 +245,92 @@ def liker_friend_edges(spark: SparkSession, folder: str) -> DataFrame:
     users = feed.likes.select("day", "user_id").distinct()
     edges = dedup.undirected_edges(feed.friendships)
     return com.liker_edges(users, edges, ["day"], limit="day", since="first_day")
+
+
+# Reference SQL (DuckDB) over the feed tables as views under their names.
+
+UNDIRECTED_FRIEND_EDGES_SQL = """
+SELECT least(user_id_1, user_id_2) AS src, greatest(user_id_1, user_id_2) AS dst,
+       min(ts) AS first_ts, min(day) AS first_day
+FROM friend_links WHERE user_id_1 <> user_id_2 GROUP BY 1, 2
+"""
+
+FRIEND_DEGREES_SQL = """
+WITH pairs AS (SELECT DISTINCT least(user_id_1, user_id_2) AS src, greatest(user_id_1, user_id_2) AS dst
+               FROM friend_links WHERE user_id_1 <> user_id_2),
+ends AS (SELECT src AS user_id FROM pairs UNION ALL SELECT dst FROM pairs)
+SELECT user_id, count(*) AS friends FROM ends GROUP BY user_id
+"""
+
+FRIEND_GRAPH_GROWTH_SQL = """
+WITH e AS (SELECT least(user_id_1, user_id_2) AS src, greatest(user_id_1, user_id_2) AS dst, min(day) AS fd
+           FROM friend_links WHERE user_id_1 <> user_id_2 GROUP BY 1, 2),
+u AS (SELECT id, min(fd) AS fd FROM (SELECT src AS id, fd FROM e UNION ALL SELECT dst, fd FROM e) GROUP BY id),
+days AS (SELECT range AS day FROM range(1, (SELECT max(day) FROM friend_links) + 1))
+SELECT day,
+       (SELECT count(*) FROM e WHERE fd = day) AS new_edges,
+       (SELECT count(*) FROM e WHERE fd <= day) AS total_edges,
+       (SELECT count(*) FROM u WHERE fd <= day) AS users
+FROM days
+"""
+
+CLEAN_LIKES_SQL = """
+SELECT user_id, comment_id, min(ts) AS first_ts, min(day) AS first_day, count(*) AS rows
+FROM comment_likes GROUP BY user_id, comment_id
+"""
+
+COMMENT_LIKERS_DAILY_SQL = """
+SELECT day, comment_id, list_sort(list(DISTINCT user_id)) AS likers
+FROM comment_likes GROUP BY day, comment_id
+"""
+
+DAILY_LIKER_USERS_SQL = "SELECT DISTINCT day, user_id FROM comment_likes"
+
+DAILY_COMMENT_LIKERS_SQL = """
+WITH cand AS (SELECT comment_id, min(day) AS day FROM feed_comments GROUP BY comment_id)
+SELECT c.day, c.comment_id, count(DISTINCT l.user_id) AS likers
+FROM cand c LEFT JOIN comment_likes l ON l.comment_id = c.comment_id AND l.day = c.day
+GROUP BY c.day, c.comment_id
+"""
+
+LIKER_FRIEND_EDGES_SQL = """
+WITH e AS (SELECT least(user_id_1, user_id_2) AS src, greatest(user_id_1, user_id_2) AS dst, min(day) AS fd
+           FROM friend_links WHERE user_id_1 <> user_id_2 GROUP BY 1, 2),
+u AS (SELECT DISTINCT day, user_id FROM comment_likes)
+SELECT a.day, e.src, e.dst FROM e JOIN u a ON a.user_id = e.src AND e.fd <= a.day
+JOIN u b ON b.day = a.day AND b.user_id = e.dst
+"""
+
+_DAILY_GROUPS_SQL = """
+WITH RECURSIVE cand AS (SELECT comment_id, min(day) AS day FROM feed_comments GROUP BY comment_id),
+likers AS (SELECT DISTINCT l.day, l.comment_id, l.user_id FROM comment_likes l
+           JOIN cand c ON c.comment_id = l.comment_id AND c.day = l.day),
+edges AS (SELECT least(user_id_1, user_id_2) AS a, greatest(user_id_1, user_id_2) AS b, min(day) AS fd
+          FROM friend_links WHERE user_id_1 <> user_id_2 GROUP BY 1, 2),
+sub AS (SELECT x.day, x.comment_id, e.a, e.b FROM likers x
+        JOIN edges e ON e.a = x.user_id AND e.fd <= x.day
+        JOIN likers y ON y.day = x.day AND y.comment_id = x.comment_id AND y.user_id = e.b),
+und AS (SELECT day, comment_id, a AS u, b AS v FROM sub UNION ALL SELECT day, comment_id, b, a FROM sub),
+reach(day, comment_id, u, v) AS (
+  SELECT day, comment_id, user_id, user_id FROM likers
+  UNION
+  SELECT r.day, r.comment_id, r.u, e.v FROM reach r
+  JOIN und e ON e.day = r.day AND e.comment_id = r.comment_id AND e.u = r.v),
+comp AS (SELECT day, comment_id, u AS user_id, min(v) AS component FROM reach GROUP BY ALL),
+sizes AS (SELECT day, comment_id, component, count(*) AS n FROM comp GROUP BY ALL),
+ranges AS (SELECT c.day, c.comment_id, coalesce(max(s.n), 0) AS range_size
+           FROM cand c LEFT JOIN sizes s USING (day, comment_id) GROUP BY c.day, c.comment_id)
+"""
+
+COMMENT_LIKER_EDGES_SQL = _DAILY_GROUPS_SQL + "SELECT day, comment_id, a AS src, b AS dst FROM sub"
+
+COMMENT_LIKER_COMPONENTS_SQL = _DAILY_GROUPS_SQL + "SELECT day, comment_id, user_id, component FROM comp"
+
+COMMENT_RANGES_DAILY_SQL = _DAILY_GROUPS_SQL + "SELECT day, comment_id, range_size FROM ranges"
+
+TOP_COMMUNITIES_DAILY_SQL = _DAILY_GROUPS_SQL + """
+SELECT day, rank, comment_id, range_size FROM (
+  SELECT day, comment_id, range_size,
+         row_number() OVER (PARTITION BY day ORDER BY range_size DESC, comment_id) AS rank
+  FROM ranges) WHERE rank <= 5
+"""

@@ -143,3 +143,12 @@ def top_communities_event_daily(
     """The windowed top-``k`` comments read at the close of every day."""
     top = WindowCommunities(load_feed(spark, folder), 1, days, window).top(k)
     return top.select(F.col("t").alias("day"), "rank", "comment_id", "range_size")
+
+
+# Reference SQL (DuckDB) over the feed tables as views under their names.
+
+RECENT_COMMENTS_SQL = """
+SELECT comment_id, min(ts) AS ts FROM feed_comments GROUP BY comment_id
+HAVING min(ts) BETWEEN TIMESTAMPTZ '2025-04-02 00:00:00+00' - INTERVAL 7 DAY
+                   AND TIMESTAMPTZ '2025-04-02 00:00:00+00'
+"""

@@ -92,3 +92,58 @@ def thread_sizes(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce("max_depth", F.lit(0)).cast("long").alias("max_depth"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the feed tables as views under their names.
+
+_REPRESENTATIVE_COMMENTS_SQL = """
+c AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY day, ts, user_id NULLS LAST,
+         comment NULLS LAST, user_name NULLS LAST, comment_replied NULLS LAST,
+         post_commented NULLS LAST) AS rn
+  FROM feed_comments) WHERE rn = 1)
+"""
+
+CLEAN_COMMENTS_SQL = "WITH " + _REPRESENTATIVE_COMMENTS_SQL + """
+SELECT ts, comment_id, user_id, comment, user_name, comment_replied, post_commented, day FROM c
+"""
+
+CLEAN_POSTS_SQL = """
+SELECT ts, post_id, user_id, post, user_name, day FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY day, ts, user_id NULLS LAST,
+         post NULLS LAST, user_name NULLS LAST) AS rn
+  FROM feed_posts) WHERE rn = 1
+"""
+
+COMMENT_PARENT_KINDS_SQL = "WITH " + _REPRESENTATIVE_COMMENTS_SQL + """
+SELECT comment_id,
+       CASE WHEN comment_replied IS NOT NULL THEN 'comment'
+            WHEN post_commented IS NOT NULL THEN 'post' ELSE 'none' END AS parent_kind,
+       coalesce(comment_replied, post_commented) AS parent_id
+FROM c
+"""
+
+# Walk every chain with a set-semantics recursive union, which stops at
+# cycles; a chain's end is the first id that is not a reply to a comment.
+_ROOT_WALK_SQL = "WITH RECURSIVE " + _REPRESENTATIVE_COMMENTS_SQL + """,
+p AS (SELECT DISTINCT post_id FROM feed_posts),
+walk(start_id, cur) AS (
+  SELECT comment_id, comment_id FROM c
+  UNION
+  SELECT w.start_id, c.comment_replied FROM walk w JOIN c ON c.comment_id = w.cur
+  WHERE c.comment_replied IS NOT NULL),
+ends AS (SELECT w.start_id, w.cur FROM walk w LEFT JOIN c ON c.comment_id = w.cur
+         WHERE c.comment_id IS NULL OR c.comment_replied IS NULL),
+rooted AS (SELECT e.start_id AS comment_id, c.post_commented AS post_id
+           FROM ends e JOIN c ON c.comment_id = e.cur
+           WHERE c.post_commented IN (SELECT post_id FROM p)),
+depths AS (SELECT start_id AS comment_id, count(*) AS depth FROM walk GROUP BY start_id)
+"""
+
+COMMENT_THREAD_ROOTS_SQL = _ROOT_WALK_SQL + """
+SELECT c.comment_id, r.post_id FROM c LEFT JOIN rooted r USING (comment_id)
+"""
+
+THREAD_DEPTHS_SQL = _ROOT_WALK_SQL + """
+SELECT r.comment_id, r.post_id, d.depth FROM rooted r JOIN depths d USING (comment_id)
+"""
