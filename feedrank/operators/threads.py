@@ -46,7 +46,9 @@ def comment_parents(comments: DataFrame) -> DataFrame:
     )
 
 
-def resolve_roots(parents: DataFrame, post_ids: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_roots(
+    parents: DataFrame, post_ids: DataFrame, max_rounds: int = 64, carry: str | None = None
+) -> DataFrame:
     """Resolve every comment to the post at the root of its reply chain.
 
     ``parents`` has one row per comment (``comment_id, parent_kind,
@@ -56,9 +58,22 @@ def resolve_roots(parents: DataFrame, post_ids: DataFrame, max_rounds: int = 64)
     (comments on the path up to the post, the comment included) are set when
     ``status`` is ``rooted``; otherwise ``status`` names why the chain fails:
     ``no_parent``, ``unknown_parent`` or ``cycle``.
+
+    With ``carry``, a column of both ``parents`` and ``post_ids``, the result
+    also has ``carry``: its largest value along the chain, the root post
+    included (for example the day by which the whole chain was delivered).
     """
-    known = post_ids.select(F.col("post_id").alias("_known_post")).distinct()
+    post_cols = [F.col("post_id").alias("_known_post")]
+    if carry:
+        post_cols.append(F.col(carry).alias("_post_carry"))
+        known = post_ids.groupBy("post_id").agg(F.max(carry).alias(carry)).select(*post_cols)
+    else:
+        known = post_ids.select(*post_cols).distinct()
+    extra = []
+    if carry:
+        extra = [F.greatest(F.col(carry), F.coalesce("_post_carry", F.col(carry))).alias("carry")]
     init = parents.join(known, parents.parent_id == known._known_post, "left").select(
+        *extra,
         "comment_id",
         F.when(F.col("parent_kind") == "comment", F.col("parent_id")).alias("ptr"),
         F.when(F.col("parent_kind") == "comment", F.lit(1)).cast("long").alias("hops"),
@@ -84,16 +99,17 @@ def resolve_roots(parents: DataFrame, post_ids: DataFrame, max_rounds: int = 64)
         rounds += 1
         # Two pointer jumps per written round halve the number of jobs; the
         # plan of one round stays small.
-        state = cut_lineage(_jump(_jump(state)))
+        state = cut_lineage(_jump(_jump(state, bool(carry)), bool(carry)))
         still = state.where(F.col("status") == PENDING).count()
         if still == pending_count:
             break
         pending_count = still
     status = F.when(F.col("status") == PENDING, F.lit(CYCLE)).otherwise(F.col("status"))
-    return state.select("comment_id", "post_id", "depth", status.alias("status"))
+    out = [F.col("carry").alias(carry)] if carry else []
+    return state.select("comment_id", "post_id", "depth", status.alias("status"), *out)
 
 
-def _jump(state: DataFrame) -> DataFrame:
+def _jump(state: DataFrame, carry: bool = False) -> DataFrame:
     """One pointer jump: every pending comment takes over its parent's state."""
     pending = state.where(F.col("status") == PENDING)
     done = state.where(F.col("status") != PENDING)
@@ -104,9 +120,12 @@ def _jump(state: DataFrame) -> DataFrame:
         F.col("post_id").alias("p_post"),
         F.col("depth").alias("p_depth"),
         F.col("status").alias("p_status"),
+        *([F.col("carry").alias("p_carry")] if carry else []),
     )
     p_status = F.col("p_status")
+    extra = [F.greatest("carry", F.coalesce("p_carry", F.col("carry"))).alias("carry")] if carry else []
     stepped = pending.join(parent, "ptr", "left").select(
+        *extra,
         "comment_id",
         F.when(p_status == PENDING, F.col("p_ptr")).alias("ptr"),
         F.when(p_status == PENDING, F.col("hops") + F.col("p_hops")).alias("hops"),

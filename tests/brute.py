@@ -288,3 +288,53 @@ def change_feed(threads: dict, k: int = 3):
             out.append((at, state[0], state[1]))
             prev = state
     return out
+
+
+def known_by(folder: str, table: str, day: int) -> list[dict]:
+    return [r for r in records(load(folder, table)) if r["day"] <= day]
+
+
+def event_threads_from(p_rows: list[dict], c_rows: list[dict]):
+    posts = earliest(p_rows, "post_id", EVENT_POST_ORDER)
+    comments = earliest(c_rows, "comment_id", EVENT_COMMENT_ORDER)
+    rts = roots(posts, comments)
+    items = defaultdict(list)
+    for pid, r in posts.items():
+        items[pid].append(r["ts"])
+    for cid, r in comments.items():
+        post, _, status = rts[cid]
+        if status == "rooted" and r["ts"] >= posts[post]["ts"]:
+            items[post].append(r["ts"])
+    out = {}
+    for pid, tss in items.items():
+        tss = sorted(tss)
+        for i, t in enumerate(tss):
+            if i + 1 == len(tss) or tss[i + 1] - t >= 10 * DAY:
+                exp = t + 10 * DAY
+                break
+        out[pid] = (posts[pid]["ts"], exp, [t for t in tss if t < exp])
+    return out
+
+
+def stream_event_posts(folder: str, last: int, k: int = 3):
+    """Top-k at each close over rows known by then, with retired posts."""
+    p_all = records(load(folder, "feed_posts"))
+    c_all = records(load(folder, "feed_comments"))
+    retired: set = set()
+    out = []
+    origin = dt.datetime(2025, 2, 1, tzinfo=UTC)
+    for t in range(1, last + 1):
+        at = origin + t * DAY
+        th = event_threads_from([r for r in p_all if r["day"] <= t], [r for r in c_all if r["day"] <= t])
+        live = []
+        for pid, (born, exp, tss) in th.items():
+            if born > at or pid in retired:
+                continue
+            if at >= exp:
+                retired.add(pid)
+                continue
+            s = sum(event_score(x, at) for x in tss if x <= at)
+            if s > 0:
+                live.append((-s, pid))
+        out += [(t, rank, pid, -neg) for rank, (neg, pid) in enumerate(sorted(live)[:k], start=1)]
+    return out
