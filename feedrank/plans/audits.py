@@ -149,7 +149,8 @@ def approx_likers_per_comment(spark: SparkSession, folder: str, rsd: float = 0.0
     )
 
 
-# Reference SQL (DuckDB) over the feed tables as views under their names.
+# The results of these jobs stated in SQL (DuckDB), over the feed tables as
+# views under their names.
 
 LATE_ARRIVALS_SQL = """
 SELECT table_name, lateness, count(*) AS rows FROM (

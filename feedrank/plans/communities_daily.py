@@ -247,7 +247,8 @@ def liker_friend_edges(spark: SparkSession, folder: str) -> DataFrame:
     return com.liker_edges(users, edges, ["day"], limit="day", since="first_day")
 
 
-# Reference SQL (DuckDB) over the feed tables as views under their names.
+# The results of these jobs stated in SQL (DuckDB), over the feed tables as
+# views under their names.
 
 UNDIRECTED_FRIEND_EDGES_SQL = """
 SELECT least(user_id_1, user_id_2) AS src, greatest(user_id_1, user_id_2) AS dst,

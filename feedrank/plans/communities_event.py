@@ -145,7 +145,8 @@ def top_communities_event_daily(
     return top.select(F.col("t").alias("day"), "rank", "comment_id", "range_size")
 
 
-# Reference SQL (DuckDB) over the feed tables as views under their names.
+# The results of these jobs stated in SQL (DuckDB), over the feed tables as
+# views under their names.
 
 RECENT_COMMENTS_SQL = """
 SELECT comment_id, min(ts) AS ts FROM feed_comments GROUP BY comment_id

@@ -94,7 +94,8 @@ def thread_sizes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the feed tables as views under their names.
+# The results of these jobs stated in SQL (DuckDB), over the feed tables as
+# views under their names.
 
 _REPRESENTATIVE_COMMENTS_SQL = """
 c AS (SELECT * FROM (
