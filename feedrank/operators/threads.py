@@ -7,8 +7,8 @@ any order, so roots are resolved by pointer doubling: each round replaces an
 unresolved comment's pointer with its parent's pointer, which halves the
 remaining distance. A chain of depth ``L`` resolves in about ``log2(L)``
 jumps, each one shuffle join of the still-unresolved comments with their
-parents; the state is written out after every two jumps, which cuts the
-lineage and makes the round's result survive the loss of an executor.
+parents; the state is checkpointed after every jump, which cuts the lineage
+and makes the round's result survive the loss of an executor.
 
 Chains that end at an unknown id or at a comment without a parent are marked
 as such. Rows still unresolved when a round resolves nothing new lie on, or
@@ -97,9 +97,7 @@ def resolve_roots(
     rounds = 0
     while pending_count > 0 and rounds < max_rounds:
         rounds += 1
-        # Two pointer jumps per written round halve the number of jobs; the
-        # plan of one round stays small.
-        state = cut_lineage(_jump(_jump(state, bool(carry)), bool(carry)))
+        state = cut_lineage(_jump(state, bool(carry)))
         still = state.where(F.col("status") == PENDING).count()
         if still == pending_count:
             break

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,15 +59,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a table in the checkpoint folder and read it back.
+    """Materialise ``df`` in the checkpoint folder and forget its lineage.
 
-    The result's plan starts at the written files, so lineage does not grow
-    across the rounds of an iterative job, and the files sit on the shared
-    storage the cluster names, so they survive the loss of an executor. One
-    write is a single pass over ``df``, where ``DataFrame.checkpoint``
-    computes it twice unless it is cached first.
+    A reliable checkpoint lives on the shared storage the cluster names, so
+    it survives the loss of an executor; the rounds of an iterative job thus
+    neither grow their plan nor replay earlier rounds after a failure. Its
+    second pass (the write) reuses the shuffle output of the first.
     """
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark).rstrip("/") + f"/feedrank-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
