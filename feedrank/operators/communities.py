@@ -42,6 +42,24 @@ def liker_edges(
     return both_ends.select(*keys, "src", "dst").distinct()
 
 
+def timed_liker_edges(likers: DataFrame, edges: DataFrame) -> DataFrame:
+    """Friendships among a comment's likers with the instant they all hold.
+
+    ``likers`` has ``comment_id, user_id, liked_at``; ``edges`` has ``src,
+    dst, since``. Returns ``comment_id, src, dst, valid_from``: the latest
+    of the two likes and the friendship. Graphs of one comment at growing
+    instants are nested, so this join runs once per comment rather than
+    once per instant.
+    """
+    one_end = likers.join(edges, likers.user_id == edges.src).select(
+        "comment_id", "src", "dst", F.col("liked_at").alias("_a"), "since"
+    )
+    other = likers.select("comment_id", F.col("user_id").alias("dst"), F.col("liked_at").alias("_b"))
+    return one_end.join(other, ["comment_id", "dst"]).select(
+        "comment_id", "src", "dst", F.greatest("_a", "_b", "since").alias("valid_from")
+    )
+
+
 def liker_components(likers: DataFrame, sub_edges: DataFrame, keys: list[str]) -> DataFrame:
     """``keys, user_id, component``: each liker with its group's smallest id."""
     return connected_components(likers.select(*keys, "user_id"), sub_edges, keys)

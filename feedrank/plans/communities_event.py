@@ -82,8 +82,20 @@ class WindowCommunities:
 
     @cached_property
     def sub_edges(self) -> DataFrame:
-        edges = dedup.undirected_edges(self.feed.friendships)
-        return com.liker_edges(self.likers, edges, KEYS, limit="at", since="first_ts")
+        """``t, comment_id, src, dst``: friendships among likers at ``t``."""
+        first_likes = dedup.clean_likes(self.feed.likes).join(
+            self.candidates.select("comment_id").distinct(), "comment_id", "left_semi"
+        )
+        likers = first_likes.select("comment_id", "user_id", F.col("first_ts").alias("liked_at"))
+        edges = dedup.undirected_edges(self.feed.friendships).select(
+            "src", "dst", F.col("first_ts").alias("since")
+        )
+        timed = com.timed_liker_edges(likers, edges)
+        return (
+            timed.join(self.candidates, "comment_id")
+            .where(F.col("valid_from") <= F.col("at"))
+            .select(*KEYS, "src", "dst")
+        )
 
     @cached_property
     def components(self) -> DataFrame:
