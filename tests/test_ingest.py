@@ -95,3 +95,41 @@ def test_merge_twice_inserts_nothing(spark, tiny, scratch_dir):
     twice = {r.kind: r.inserted for r in ingest.merge_logs_into_feed(spark, tiny, target).collect()}
     assert once == {k: r.inserted for k, r in first.items()}
     assert all(v == 0 for v in twice.values())
+
+
+def test_daily_files_round_trip(spark, scratch_dir):
+    import os
+
+    from feedrank.sources import files
+
+    # Lines made up for the test; one comment line is deliberately broken.
+    layout = {
+        "posts/posts1.dat": ["2024-01-01T08:00:00.120+0000|1|7||user 7"],
+        "posts/posts2.dat": ["2024-01-02T08:00:00.000+0000|2|8|hello|user 8"],
+        "comments/comments2.dat": [
+            "2024-01-02T09:00:00.000+0000|11|8|first|user 8||1",
+            "2024-01-02T10:00:00.008+0000|12|7|second|user 7|11|",
+            "2024-01-02T10:00:00.008+0000|13|7|bad|user 7|11|\r",
+        ],
+        "likes/likes2.dat": ["2024-01-02T11:00:00.000+0000|9|11"],
+        "friendships/friendships2.dat": ["2024-01-02T12:00:00.000+0000|9|7"],
+    }
+    for rel, lines in layout.items():
+        path = os.path.join(scratch_dir, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as out:
+            out.write("\n".join(lines) + "\n")
+    loaded = files.read_log_files(spark, scratch_dir, on_error="drop")
+    posts = sorted((r.post_id, r.post, r.day) for r in loaded.tables["posts"].collect())
+    assert posts == [(1, "", 1), (2, "hello", 2)]
+    comments = sorted((r.comment_id, r.comment_replied, r.post_commented) for r in loaded.tables["comments"].collect())
+    assert comments == [(11, None, 1), (12, 11, None)]
+    assert [r.reason for r in loaded.rejected.collect()] == ["bad_post_commented"]
+    only_day_1 = files.read_log_files(spark, scratch_dir, ["posts"], 1, 1)
+    assert [r.post_id for r in only_day_1.tables["posts"].collect()] == [1]
+    try:
+        files.read_log_files(spark, scratch_dir)
+    except ValueError as err:
+        assert "comments/comments2.dat" in str(err)
+    else:
+        raise AssertionError("a malformed line must fail the load by default")
