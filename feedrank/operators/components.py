@@ -55,14 +55,13 @@ def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame, keys: list[str]) -> bool:
     """True when every node links to at most one smaller node, which itself
-    has no smaller neighbour."""
+    has no smaller neighbour. One job: count the offending rows."""
     per_node = edges.groupBy(*keys, "u").agg(F.count(F.lit(1)).alias("c"))
-    if per_node.where(F.col("c") > 1).limit(1).count() > 0:
-        return False
-    centres_with_parent = edges.join(
+    many_parents = per_node.where(F.col("c") > 1).select(*keys, F.col("u").alias("x"))
+    parents_with_parent = edges.join(
         per_node.select(*keys, F.col("u").alias("v")), keys + ["v"], "left_semi"
-    )
-    return centres_with_parent.limit(1).count() == 0
+    ).select(*keys, F.col("v").alias("x"))
+    return many_parents.unionByName(parents_with_parent).limit(1).count() == 0
 
 
 def connected_components(
