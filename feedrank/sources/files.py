@@ -74,3 +74,30 @@ def read_log_files(
         kind: loglines.typed_rows(checked, kind).select(*feed_schema(kind).fieldNames()) for kind in kinds
     }
     return LoadedFiles(tables, rejected)
+
+
+def read_days(
+    spark: SparkSession, root: str, kind: str, first: int | None = None, last: int | None = None, on_error: str = "fail"
+) -> DataFrame:
+    """Typed rows of one ``kind`` from its daily files, days ``first..last``."""
+    return read_log_files(spark, root, [kind], first, last, on_error).tables[kind]
+
+
+def read_posts(spark: SparkSession, root: str, on_error: str = "fail") -> DataFrame:
+    """Posts from ``root/posts/posts<day>.dat``."""
+    return read_days(spark, root, "posts", on_error=on_error)
+
+
+def read_comments(spark: SparkSession, root: str, on_error: str = "fail") -> DataFrame:
+    """Comments from ``root/comments/comments<day>.dat``."""
+    return read_days(spark, root, "comments", on_error=on_error)
+
+
+def read_likes(spark: SparkSession, root: str, on_error: str = "fail") -> DataFrame:
+    """Likes from ``root/likes/likes<day>.dat``."""
+    return read_days(spark, root, "likes", on_error=on_error)
+
+
+def read_friendships(spark: SparkSession, root: str, on_error: str = "fail") -> DataFrame:
+    """Friendships from ``root/friendships/friendships<day>.dat``."""
+    return read_days(spark, root, "friendships", on_error=on_error)

@@ -125,8 +125,10 @@ def test_daily_files_round_trip(spark, scratch_dir):
     comments = sorted((r.comment_id, r.comment_replied, r.post_commented) for r in loaded.tables["comments"].collect())
     assert comments == [(11, None, 1), (12, 11, None)]
     assert [r.reason for r in loaded.rejected.collect()] == ["bad_post_commented"]
-    only_day_1 = files.read_log_files(spark, scratch_dir, ["posts"], 1, 1)
-    assert [r.post_id for r in only_day_1.tables["posts"].collect()] == [1]
+    only_day_1 = files.read_days(spark, scratch_dir, "posts", 1, 1)
+    assert [r.post_id for r in only_day_1.collect()] == [1]
+    assert files.read_likes(spark, scratch_dir).count() == 1
+    assert files.read_friendships(spark, scratch_dir).first().user_id_1 == 9
     try:
         files.read_log_files(spark, scratch_dir)
     except ValueError as err:
