@@ -106,3 +106,64 @@ def post_ranking_changes(spark: SparkSession, folder: str, k: int = 3) -> DataFr
     ranked = rank_posts(ds.scores(), k)
     lists = ranked_lists(ranked, day_numbers(spark, 1, ds.last_day), "day", "post_id")
     return list_changes(lists, "day").select("day", F.col("ids").alias("post_ids"))
+
+
+# The results of these jobs stated in SQL (DuckDB), over the feed tables as
+# views under their names: representative rows, a recursive walk up each
+# reply chain, then the closed-form expiry over each post's activity days.
+
+_DAILY_SCORES_SQL = """
+WITH RECURSIVE
+c AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY day, ts, user_id NULLS LAST,
+         comment NULLS LAST, user_name NULLS LAST, comment_replied NULLS LAST,
+         post_commented NULLS LAST) AS rn
+  FROM feed_comments) WHERE rn = 1),
+pr AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY day, ts, user_id NULLS LAST,
+         post NULLS LAST, user_name NULLS LAST) AS rn
+  FROM feed_posts) WHERE rn = 1),
+walk(start_id, cur) AS (
+  SELECT comment_id, comment_id FROM c
+  UNION
+  SELECT w.start_id, c.comment_replied FROM walk w JOIN c ON c.comment_id = w.cur
+  WHERE c.comment_replied IS NOT NULL),
+ends AS (SELECT w.start_id, w.cur FROM walk w LEFT JOIN c ON c.comment_id = w.cur
+         WHERE c.comment_id IS NULL OR c.comment_replied IS NULL),
+rooted AS (SELECT e.start_id AS comment_id, c.post_commented AS post_id
+           FROM ends e JOIN c ON c.comment_id = e.cur
+           WHERE c.post_commented IN (SELECT post_id FROM pr)),
+items AS (
+  SELECT post_id, day FROM pr
+  UNION ALL
+  SELECT r.post_id, c.day FROM rooted r JOIN c USING (comment_id) JOIN pr ON pr.post_id = r.post_id
+  WHERE c.day >= pr.day),
+act AS (SELECT post_id, day AS b, count(*) AS cnt FROM items GROUP BY post_id, day),
+run AS (
+  SELECT post_id, b,
+         sum(cnt) OVER (PARTITION BY post_id ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n,
+         sum(cnt * b) OVER (PARTITION BY post_id ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s,
+         lead(b) OVER (PARTITION BY post_id ORDER BY b) AS next_b,
+         min(b) OVER (PARTITION BY post_id) AS birth
+  FROM act),
+fails AS (SELECT *, 10 + CAST(ceil(s / n) AS BIGINT) AS z FROM run),
+life AS (SELECT post_id, min(birth) AS birth_day,
+                min(z) FILTER (WHERE next_b IS NULL OR z <= next_b) AS expiry_day
+         FROM fails GROUP BY post_id),
+last_day AS (SELECT max(day) AS d FROM (SELECT day FROM feed_posts UNION ALL SELECT day FROM feed_comments)),
+segs AS (SELECT f.post_id, f.b, least(coalesce(f.next_b, l.expiry_day), l.expiry_day) - 1 AS e, f.n, f.s
+         FROM fails f JOIN life l USING (post_id) WHERE f.b < l.expiry_day),
+days AS (SELECT post_id, n, s, unnest(range(b, least(e, (SELECT d FROM last_day)) + 1)) AS day FROM segs),
+scores AS (SELECT day, post_id, n * (10 - day) + s AS score FROM days)
+"""
+
+POST_LIFETIMES_DAILY_SQL = _DAILY_SCORES_SQL + "SELECT post_id, birth_day, expiry_day FROM life"
+
+POST_SCORES_DAILY_SQL = _DAILY_SCORES_SQL + "SELECT day, post_id, score FROM scores"
+
+TOP_POSTS_DAILY_SQL = _DAILY_SCORES_SQL + """
+SELECT day, rank, post_id, score FROM (
+  SELECT day, post_id, score,
+         row_number() OVER (PARTITION BY day ORDER BY score DESC, post_id) AS rank
+  FROM scores) WHERE rank <= 3
+"""
