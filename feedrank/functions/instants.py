@@ -20,11 +20,13 @@ DEFAULT_ORIGIN = "2025-02-01 00:00:00"
 def to_micros(value: str | dt.datetime | dt.date) -> int:
     """Microseconds since the epoch of an instant; naive values are UTC."""
     if isinstance(value, str):
-        text = value.strip().replace("T", " ")
+        text = value.strip()
         if text.endswith("UTC"):
             text = text[:-3].strip()
-        if text.endswith("Z"):
+        elif text.endswith("Z"):
             text = text[:-1]
+        if len(text) > 10 and text[10] == "T":
+            text = text[:10] + " " + text[11:]
         value = dt.datetime.fromisoformat(text)
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
