@@ -69,3 +69,18 @@ def test_community_reports_layout(spark, tiny, scratch_dir):
             lines = b.split("\n")
             assert lines[2] == "(name, group) :"
             assert lines[4] == "(source, target) : "
+
+
+def test_line_jobs_cover_the_live_items(spark, tiny):
+    import brute
+
+    _, life, counted, _ = brute.daily_run(tiny)
+    day = 30
+    live = {p for p, (b, e) in life.items() if b <= day < e}
+    posts = {r.post_id: r.line for r in reports.format_post_lines(spark, tiny, day).collect()}
+    assert set(posts) == live
+    for pid, line in posts.items():
+        assert line.split("|")[0] == str(10 - (day - life[pid][0]))
+    comments = {r.comment_id for r in reports.format_comment_lines(spark, tiny, day).collect()}
+    expected = {cid for p in live for cid, b in counted[p] if cid is not None and b <= day}
+    assert comments == expected
