@@ -127,3 +127,22 @@ def test_change_feed_matches_replay_at_every_instant(spark, tiny):
     expected = [(naive(a), ids, scores) for a, ids, scores in brute.change_feed(threads)]
     got = [(r.at, r.post_ids, r.scores) for r in change_feed.top_posts_change_feed(spark, tiny).orderBy("at").collect()]
     assert got == expected
+
+
+def test_item_scores_as_of_and_live_roots(spark, tiny):
+    threads = brute.event_threads(tiny)
+    at = dt.datetime(2025, 4, 2, tzinfo=UTC)
+    got = sorted(r.score for r in posts_event.item_scores_as_of(spark, tiny).collect())
+    expected = sorted(brute.event_score(t, at) for born, exp, tss in threads.values() for t in tss if t <= at)
+    assert got == expected
+    _, life, counted, _ = brute.daily_run(tiny)
+    day = 45
+    roots = {r.comment_id: r.post_id for r in posts_daily.live_thread_roots(spark, tiny, day).collect()}
+    want = {
+        cid: pid
+        for pid, (b, e) in life.items()
+        if b <= day < e
+        for cid, born in counted[pid]
+        if cid is not None and born <= day
+    }
+    assert roots == want
