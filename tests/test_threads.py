@@ -115,3 +115,17 @@ def test_clean_rows_keep_earliest_delivery(spark, odd):
         assert rows[pid]["day"] == r["day"]
         assert rows[pid]["post"] == r["post"]
     assert got.where(F.col("post_id").isNull()).count() == 0
+
+
+def test_thread_items_match_chain_walk(spark, tiny):
+    posts = brute.earliest(brute.records(brute.load(tiny, "feed_posts")), "post_id", brute.POST_ORDER)
+    comments = brute.earliest(
+        brute.records(brute.load(tiny, "feed_comments")), "comment_id", brute.COMMENT_ORDER
+    )
+    rts = brute.roots(posts, comments)
+    expected = {(pid, None, r["day"]) for pid, r in posts.items()}
+    for cid, (pid, _, status) in rts.items():
+        if status == "rooted" and comments[cid]["day"] >= posts[pid]["day"]:
+            expected.add((pid, cid, comments[cid]["day"]))
+    got = {(r.post_id, r.comment_id, r.day) for r in plans.thread_items(spark, tiny).collect()}
+    assert got == expected
