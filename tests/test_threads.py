@@ -129,3 +129,15 @@ def test_thread_items_match_chain_walk(spark, tiny):
             expected.add((pid, cid, comments[cid]["day"]))
     got = {(r.post_id, r.comment_id, r.day) for r in plans.thread_items(spark, tiny).collect()}
     assert got == expected
+
+
+def test_comments_with_post_keep_only_rooted(spark, tiny):
+    posts = brute.earliest(brute.records(brute.load(tiny, "feed_posts")), "post_id", brute.POST_ORDER)
+    comments = brute.earliest(
+        brute.records(brute.load(tiny, "feed_comments")), "comment_id", brute.COMMENT_ORDER
+    )
+    rts = brute.roots(posts, comments)
+    expected = {cid: pid for cid, (pid, _, status) in rts.items() if status == "rooted"}
+    rows = plans.comments_with_post(spark, tiny).collect()
+    assert {r.comment_id: r.post_id for r in rows} == expected
+    assert all(r.day == comments[r.comment_id]["day"] for r in rows)
