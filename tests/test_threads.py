@@ -141,3 +141,20 @@ def test_comments_with_post_keep_only_rooted(spark, tiny):
     rows = plans.comments_with_post(spark, tiny).collect()
     assert {r.comment_id: r.post_id for r in rows} == expected
     assert all(r.day == comments[r.comment_id]["day"] for r in rows)
+
+
+def test_thread_sizes_match_chain_walk(spark, tiny):
+    posts = brute.earliest(brute.records(brute.load(tiny, "feed_posts")), "post_id", brute.POST_ORDER)
+    comments = brute.earliest(
+        brute.records(brute.load(tiny, "feed_comments")), "comment_id", brute.COMMENT_ORDER
+    )
+    rts = brute.roots(posts, comments)
+    per = {pid: [0, set(), 0] for pid in posts}
+    for cid, (pid, depth, status) in rts.items():
+        if status == "rooted":
+            per[pid][0] += 1
+            per[pid][1].add(comments[cid]["user_id"])
+            per[pid][2] = max(per[pid][2], depth)
+    expected = {pid: (n, len(users), d) for pid, (n, users, d) in per.items()}
+    got = {r.post_id: (r.comments, r.commenters, r.max_depth) for r in plans.thread_sizes(spark, tiny).collect()}
+    assert got == expected
