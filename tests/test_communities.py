@@ -117,3 +117,20 @@ def test_components_match_search(spark, pairs):
     nodes = sorted({n for p in pairs for n in p} | {31})
     pairs = [(a, b) for a, b in pairs if a != b]
     assert components_of(spark, nodes, pairs) == brute.components(set(nodes), set(pairs))
+
+
+def test_community_members_are_the_largest_group(spark, tiny):
+    members = {}
+    for r in cd.community_members(spark, tiny).collect():
+        members.setdefault((r.day, r.comment_id), set()).add(r.user_id)
+    comps = {}
+    for r in cd.comment_liker_components(spark, tiny).collect():
+        comps.setdefault((r.day, r.comment_id), {}).setdefault(r.component, set()).add(r.user_id)
+    top = {(r.day, r.comment_id): r.range_size for r in cd.top_communities_daily(spark, tiny).collect()}
+    for key, size in top.items():
+        if size == 0:
+            assert key not in members
+            continue
+        groups = comps[key]
+        best = min(groups, key=lambda label: (-len(groups[label]), label))
+        assert members[key] == groups[best] and len(members[key]) == size
