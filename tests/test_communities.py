@@ -134,3 +134,19 @@ def test_community_members_are_the_largest_group(spark, tiny):
         groups = comps[key]
         best = min(groups, key=lambda label: (-len(groups[label]), label))
         assert members[key] == groups[best] and len(members[key]) == size
+
+
+def test_community_ranking_changes_follow_lists(spark, tiny):
+    top = cd.top_communities_daily(spark, tiny).collect()
+    last = max(r.day for r in spark.read.parquet(f"{tiny}/feed_comments.parquet").select("day").collect())
+    lists = {d: ([], []) for d in range(1, last + 1)}
+    for r in sorted(top, key=lambda r: (r.day, r.rank)):
+        lists[r.day][0].append(r.comment_id)
+        lists[r.day][1].append(r.range_size)
+    expected, prev = [], []
+    for d in range(1, last + 1):
+        if lists[d][0] != prev:
+            expected.append((d, lists[d][0], lists[d][1]))
+        prev = lists[d][0]
+    got = [(r.day, r.comment_ids, r.range_sizes) for r in cd.community_ranking_changes(spark, tiny).orderBy("day").collect()]
+    assert got == expected
