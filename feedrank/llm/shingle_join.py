@@ -12,7 +12,8 @@ meet under the shingles of one segment, within bands of similar set sizes:
   follows from the size of the band and the number of documents.
 
 Documents that meet are compared exactly, first with the smallest id under
-their key. Only documents not connected by then meet each other.
+their key. Documents not connected by then meet each other where counts of
+their shingles allow a link.
 """
 
 from __future__ import annotations
@@ -35,6 +36,12 @@ from feedrank.operators.components import connected_components
 BAND = 1.25
 #: Documents compared with one copy of their common partner.
 GROUP = 500
+#: Counts of a set's shingles by hash; sets differ at least as much as these.
+SKETCH = 64
+#: Documents under one key that one side of a comparison holds.
+BLOCK = 1024
+#: Rows that are sent to every executor rather than moving all texts.
+SMALL = 500_000
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -176,18 +183,22 @@ def indexed_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
             filled = np.diff(offsets) > 0
             marks = [np.where(filled, np.add.reduceat(x, offsets[:-1]), 0).view(np.int64) for x in marks]
             keys, owners = segment_keys(items, offsets, percent, total)
+            place = np.repeat(np.arange(batch.num_rows), np.diff(offsets)) * SKETCH
+            place += (items >> np.uint64(58)).astype(np.int64)
+            counts = np.minimum(np.bincount(place, minlength=batch.num_rows * SKETCH), 255)
+            sketches = [x.tobytes() for x in counts.astype(np.uint8).reshape(-1, SKETCH)]
             order = np.argsort(owners, kind="stable")
             ends = np.cumsum(np.bincount(owners, minlength=batch.num_rows))
             lists = pa.ListArray.from_arrays(
                 pa.array(np.r_[0, ends], pa.int32()), pa.array(keys[order].view(np.int64))
             )
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(offsets)), *map(pa.array, marks), lists],
-                ["doc_id", "n_shingles", "mark", "mark_2", "keys"],
+                [batch.column("doc_id"), pa.array(np.diff(offsets)), *map(pa.array, marks), lists, pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "mark", "mark_2", "keys", "sketch"],
             )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        index, "doc_id long, n_shingles long, mark long, mark_2 long, keys array<long>"
+        index, "doc_id long, n_shingles long, mark long, mark_2 long, keys array<long>, sketch binary"
     )
 
 
@@ -212,8 +223,9 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame, words: int, percent: i
         F.lit(0).alias("role"),
     )
     texts = documents.select(F.col("doc_id").cast("long"), "text")
+    wanted = written(own.unionByName(partners), "shingle-partners")
     meeting = (
-        texts.join(own.unionByName(partners), "doc_id")
+        texts.join(F.broadcast(wanted) if wanted.count() <= SMALL else wanted, "doc_id")
         .repartition("a", "part")
         .sortWithinPartitions("a", "part", "role")
     )
@@ -243,6 +255,71 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame, words: int, percent: i
     return meeting.select("a", "part", "role", "doc_id", "text").mapInArrow(compare, "a long, b long")
 
 
+def unconnected_pairs(meetings: DataFrame, percent: int) -> DataFrame:
+    """Pairs under one key in different components whose sketches allow a link.
+
+    ``meetings`` has ``key, doc_id, component, n_shingles, sketch``. The
+    documents of a key meet in pairs of blocks, so a frequent key spreads over
+    tasks; only pairs that may be similar leave them.
+    """
+    sizes = meetings.groupBy("key").agg(
+        F.min("component").alias("_low"),
+        F.max("component").alias("_high"),
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
+    )
+    sizes = sizes.where(F.col("_low") != F.col("_high")).select("key", "blocks")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    dealt = (
+        meetings.join(sizes, "key")
+        .withColumn("block", own)
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .withColumn("i", F.least("block", "other"))
+        .withColumn("j", F.greatest("block", "other"))
+        .repartition("key", "i", "j")
+        .sortWithinPartitions("key", "i", "j")
+    )
+    columns = ["key", "i", "j", "block", "doc_id", "component", "n_shingles"]
+
+    def pairs_of(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        left, right = (np.flatnonzero(rows["block"] == rows[side][0]) for side in "ij")
+        found = [(np.zeros(0, np.int64),) * 2]
+        for first in range(0, len(left), 64):
+            part = left[first : first + 64]
+            a, b = np.nonzero(rows["component"][part][:, None] != rows["component"][right])
+            a, b = part[a], right[b]
+            total = rows["n_shingles"][a] + rows["n_shingles"][b]
+            apart = np.abs(rows["sketch"][a] - rows["sketch"][b]).sum(1, dtype=np.int64)
+            near = apart * (100 + percent) <= total * (100 - percent)
+            ids = rows["doc_id"][a[near]], rows["doc_id"][b[near]]
+            found.append((np.minimum(*ids), np.maximum(*ids)))
+        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+        return a, b
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, np.ndarray] = {}
+        for batch in batches:
+            rows = {name: batch.column(name).to_numpy() for name in columns}
+            sketches = b"".join(batch.column("sketch").to_pylist())
+            rows["sketch"] = np.frombuffer(sketches, np.uint8).reshape(-1, SKETCH).astype(np.int16)
+            if held:
+                rows = {name: np.concatenate([held[name], x]) for name, x in rows.items()}
+            changes = np.zeros(len(rows["key"]), bool)
+            for name in ("key", "i", "j"):
+                changes[1:] |= rows[name][1:] != rows[name][:-1]
+            bounds = [0, *np.flatnonzero(changes).tolist()]
+            found = [(np.zeros(0, np.int64),) * 2]
+            for first, last in zip(bounds[:-1], bounds[1:], strict=True):
+                found.append(pairs_of({name: x[first:last] for name, x in rows.items()}))
+            # The last group may go on in the next batch.
+            held = {name: x[bounds[-1] :] for name, x in rows.items()}
+            a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs_of(held)], ["a", "b"])
+
+    return dealt.select(*columns, "sketch").mapInArrow(meet, "a long, b long").distinct()
+
+
 def _components(links: DataFrame) -> DataFrame:
     ends = links.select(F.col("a").alias("doc_id")).union(links.select("b"))
     return connected_components(ends, links, [], node="doc_id", src="a", dst="b")
@@ -261,7 +338,9 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     kinds = ["n_shingles", "mark", "mark_2"]
     usable = sets.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     # One document stands for all with the same set, before any of them meet.
-    distinct = usable.groupBy(*kinds).agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
+    distinct = usable.groupBy(*kinds).agg(
+        F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")
+    )
     under_key = Window.partitionBy("key").orderBy("doc_id")
     met = (
         distinct.select("doc_id", F.explode("keys").alias("key"))
@@ -273,38 +352,17 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     met = written(met, "shingle-meetings")
     links = written(similar_pairs(documents, met.select("a", "b"), words, percent), "shingle-links")
     components = written(_components(links), "shingle-components")
-    rest, meetings, finished = met.select("key", F.col("b").alias("doc_id")), met.count(), False
-    while not finished:
-        # Documents under one key that no link connects so far.
-        labelled = rest.join(components, "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id")
-        )
-        apart = labelled.groupBy("key").agg(
-            F.min("component").alias("_low"),
-            F.max("component").alias("_high"),
-            F.min("doc_id").alias("first"),
-            F.count(F.lit(1)).alias("size"),
-        )
-        apart = apart.where(F.col("_low") != F.col("_high")).select("key", "first", "size")
-        rest = written(labelled.join(apart, "key"), "shingle-rest")
-        # Twice the pairs that are left, were all of a key's documents to meet.
-        left = rest.agg(F.coalesce(F.sum(F.col("size") - 1), F.lit(0))).first()[0]
-        if not left:
-            break
-        # All meet at once where that is less than has met before; else again
-        # the first of each key meets the others and leaves.
-        finished = left <= 2 * meetings
-        one = rest if finished else rest.where(F.col("doc_id") == F.col("first"))
-        one = one.select("key", F.col("doc_id").alias("a"), F.col("component").alias("_own"))
-        pairs = rest.join(one, "key").where(
-            (F.col("a") < F.col("doc_id")) & (F.col("component") != F.col("_own"))
-        )
-        pairs = pairs.select("a", F.col("doc_id").alias("b"))
-        more = written(similar_pairs(documents, pairs, words, percent), "shingle-links")
-        if not more.isEmpty():
-            links = links.union(more)
-            components = written(_components(links), "shingle-components")
-        rest = rest.where(F.col("doc_id") != F.col("first")).select("key", "doc_id")
+    # Documents under one key that no link connects so far; the first of each
+    # key has met the others.
+    described = usable.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
+    described = described.join(components, "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")
+    )
+    rest = met.select("key", F.col("b").alias("doc_id")).join(described, "doc_id")
+    more = unconnected_pairs(rest, percent)
+    more = written(similar_pairs(documents, more, words, percent), "shingle-links")
+    if not more.isEmpty():
+        components = written(_components(links.union(more)), "shingle-components")
     classes = distinct.select(*kinds, "doc_id").join(components, "doc_id", "left")
     classes = classes.select(*kinds, F.coalesce("component", "doc_id").alias("component_id"))
     return (
