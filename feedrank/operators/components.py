@@ -81,12 +81,12 @@ def connected_components(
     component``.
     """
     current = cut_lineage(_normalise(edges, keys, src, dst))
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
+    for _ in range(max_rounds):
         current = cut_lineage(_small_star(_large_star(current, keys), keys))
         if _is_star_forest(current, keys):
             break
+    else:
+        raise RuntimeError(f"components have not settled after {max_rounds} rounds")
     labels = current.select(*keys, F.col("u").alias(node), F.col("v").alias("_label"))
     return (
         vertices.select(*keys, node)

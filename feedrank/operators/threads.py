@@ -95,7 +95,9 @@ def resolve_roots(
     state = cut_lineage(init)
     pending_count = state.where(F.col("status") == PENDING).count()
     rounds = 0
-    while pending_count > 0 and rounds < max_rounds:
+    while pending_count > 0:
+        if rounds == max_rounds:
+            raise RuntimeError(f"reply chains have not settled after {max_rounds} rounds")
         rounds += 1
         state = cut_lineage(_jump(state, bool(carry)))
         still = state.where(F.col("status") == PENDING).count()

@@ -137,15 +137,16 @@ def day_calendar(spark: SparkSession, folder: str, origin: str = DEFAULT_ORIGIN)
     )
 
 
-def approx_likers_per_comment(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of each comment's distinct likers.
+def approx_likers_per_comment(spark: SparkSession, folder: str, log2_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of each comment's distinct likers.
 
-    Sketches merge across partitions, so the hot comment costs a few
-    kilobytes of state per task instead of a set of all its likers.
+    A sketch holds single values while they are few and at most
+    ``2**log2_size`` registers, so rarely liked comments cost some bytes and
+    the hot comment a few kilobytes a task.
     """
     likes = load_feed(spark, folder).likes
     return likes.groupBy("comment_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("likers_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_size)).cast("double").alias("likers_est")
     )
 
 

@@ -58,8 +58,8 @@ def malformed_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 def write_typed_tables(checked: DataFrame, target: str) -> None:
     """Write the four typed tables and the quarantine under ``target``.
 
-    Partitions are overwritten per day, so only the days present in
-    ``checked`` are replaced.
+    Partitions are overwritten per day, those of the quarantine per kind and
+    day, so only the files present in ``checked`` are replaced.
     """
     for kind in loglines.KINDS:
         rows = loglines.typed_rows(checked, kind).select(*feed_schema(kind).fieldNames())
@@ -70,12 +70,17 @@ def write_typed_tables(checked: DataFrame, target: str) -> None:
             .parquet(f"{target}/{FEED_TABLES[kind]}")
         )
     rejected = checked.where(F.col("reason").isNotNull()).select(
-        "path", "line_no", "line", "reason", F.coalesce("day", F.lit(-1)).alias("day")
+        "path",
+        "line_no",
+        "line",
+        "reason",
+        F.coalesce("kind", F.lit("unknown")).alias("kind"),
+        F.coalesce("day", F.lit(-1)).alias("day"),
     )
     (
         rejected.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
+        .partitionBy("kind", "day")
         .parquet(f"{target}/rejected_lines")
     )
 

@@ -26,9 +26,10 @@ KINDS = ["posts", "comments", "likes", "friendships"]
 FIELD_COUNTS = {"posts": [5], "comments": [6, 7], "likes": [3], "friendships": [3]}
 
 PATH_PATTERN = r"^(?:.*/)?(posts|comments|likes|friendships)/([a-z]+)([0-9]+)\.dat$"
-TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[+-][0-9]{4}$"
+TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[+-][0-9]{4}\z"
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXX"
-ID_SHAPE = r"^[0-9]+$"
+# "\z" rather than "$", which also matches before a final carriage return.
+ID_SHAPE = r"^[0-9]+\z"
 
 
 def tag_files(lines: DataFrame) -> DataFrame:

@@ -135,3 +135,31 @@ def test_daily_files_round_trip(spark, scratch_dir):
         assert "comments/comments2.dat" in str(err)
     else:
         raise AssertionError("a malformed line must fail the load by default")
+
+
+def test_ids_that_end_in_a_carriage_return_are_rejected(spark):
+    # Lines made up for the test.
+    stamp = "2025-04-02T00:00:00.000+0000"
+    lines = [
+        ("likes/likes61.dat", 1, f"{stamp}|9|11\r"),
+        ("friendships/friendships61.dat", 1, f"{stamp}|9|7\r"),
+        ("comments/comments61.dat", 1, f"{stamp}|5|7|text|user|11|\r"),
+        ("comments/comments61.dat", 2, f"{stamp}|6|7|text|user||1\r"),
+        ("likes/likes61.dat", 2, f"{stamp}|9|11"),
+    ]
+    frame = spark.createDataFrame(lines, "path string, line_no long, line string")
+    checked = loglines.parse_log_lines(frame)
+    assert loglines.typed_rows(checked, "likes").count() == 1
+    assert loglines.rejected_lines(checked).count() == 4
+
+
+def test_quarantine_keeps_other_kinds_of_the_same_day(spark, scratch_dir):
+    from feedrank.plans.ingest import write_typed_tables
+
+    # Lines made up for the test; both are broken on purpose.
+    for kind in ("likes", "friendships"):
+        line = [(f"{kind}/{kind}61.dat", 1, "broken")]
+        frame = spark.createDataFrame(line, "path string, line_no long, line string")
+        write_typed_tables(loglines.parse_log_lines(frame), scratch_dir)
+    kept = spark.read.parquet(f"{scratch_dir}/rejected_lines")
+    assert {row.kind for row in kept.collect()} == {"likes", "friendships"}

@@ -84,3 +84,11 @@ def test_line_jobs_cover_the_live_items(spark, tiny):
     comments = {r.comment_id for r in reports.format_comment_lines(spark, tiny, day).collect()}
     expected = {cid for p in live for cid, b in counted[p] if cid is not None and b <= day}
     assert comments == expected
+
+
+def test_final_empty_line_of_a_report_survives(spark, scratch_dir):
+    from feedrank.plans.reports import read_reports, write_reports
+
+    report = spark.createDataFrame([(3, "last winner\n")], "day long, report string")
+    write_reports(report, f"{scratch_dir}/reports")
+    assert read_reports(spark, f"{scratch_dir}/reports").first().report == "last winner\n"
