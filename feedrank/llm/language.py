@@ -154,7 +154,9 @@ def detect_language(documents: DataFrame, network: ByteConvolution) -> DataFrame
     """All columns of ``documents`` with ``lang_pred`` and ``lang_score``.
 
     Texts that are null or have no letter are ``und`` with a score of 0.
+    Columns that have the new ones' names already are replaced.
     """
+    documents = documents.drop("lang_pred", "lang_score")
     schema = documents.withColumns({"lang_pred": F.lit(""), "lang_score": F.lit(0.0)}).schema
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

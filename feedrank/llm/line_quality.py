@@ -211,8 +211,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> LineChain:
 def score_quality(documents: DataFrame, chain: LineChain) -> DataFrame:
     """All columns of ``documents`` with ``quality_score``, 0 to 1.
 
-    Null and empty texts are one empty line and get that line's chance.
+    Null and empty texts are one empty line and get that line's chance. A
+    column that has the new one's name already is replaced.
     """
+    documents = documents.drop("quality_score")
     schema = documents.withColumn("quality_score", F.lit(0.0)).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
