@@ -161,7 +161,7 @@ def detect_language(documents: DataFrame, network: ByteConvolution) -> DataFrame
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(network.labels, object)
-        for batch in text_batches(batches, limit=4 << 20):
+        for batch in text_batches(batches, limit=1 << 20):
             texts = pc.fill_null(batch.column("text"), "")
             windows, owner, sizes = text_windows(texts)
             chances = network.chances(windows) * sizes[:, None]

@@ -218,7 +218,7 @@ def score_quality(documents: DataFrame, chain: LineChain) -> DataFrame:
     schema = documents.withColumn("quality_score", F.lit(0.0)).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, limit=2 << 20):
             scores = pa.array(chain.score(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, scores], [*batch.schema.names, "quality_score"]

@@ -40,6 +40,9 @@ GROUP = 500
 SKETCH = 64
 #: Documents under one key that one side of a comparison holds.
 BLOCK = 1024
+#: Bytes of text whose shingles a task holds at once; each byte takes about a
+#: hundred bytes on the way.
+TEXT_BYTES = 1 << 20
 #: Rows that are sent to every executor rather than moving all texts.
 SMALL = 500_000
 WHITE = np.zeros(256, bool)
@@ -176,7 +179,7 @@ def indexed_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
     total = documents.count()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, limit=4 << 20):
+        for batch in text_batches(batches, limit=TEXT_BYTES):
             items, offsets = shingle_sets(batch.column("text"), words)
             # One zero more, so that a last empty set has a place to start.
             marks = [np.append(x, np.uint64(0)) for x in (mix(items), mix(items ^ _WORDS[9]))]
@@ -232,7 +235,7 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame, words: int, percent: i
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, opened = None, []
-        for batch in text_batches(batches, limit=4 << 20):
+        for batch in text_batches(batches, limit=TEXT_BYTES):
             items, offsets = shingle_sets(batch.column("text"), words)
             columns = [batch.column(name).to_pylist() for name in ("a", "part", "role", "doc_id")]
             found: tuple[list[int], list[int]] = ([], [])
