@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts of a label that are searched for the sample on their own.
+PARTS = 64
+
 
 def fold(doc_id: str, folds: int) -> Column:
     """A document's fold, the same in every run: CRC-32 of its id as text."""
@@ -21,10 +24,14 @@ def labelled_sample(
     ``longest`` characters take part with their beginning; both bounds hold
     for fitting alone.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = labels.where(F.col("label").isNotNull()).select("doc_id", "label")
-    chosen = chosen.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_label)
+    # First within parts of a label, so that no task sees all ids of a frequent one.
+    chosen = chosen.withColumn("_part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)))
+    for group in (["label", "_part"], ["label"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        chosen = chosen.withColumn("_n", place).where(F.col("_n") <= per_label)
     # At most ``per_label`` ids of a label: small enough for every executor.
-    chosen = F.broadcast(chosen.drop("_n").dropDuplicates(["doc_id"]))
+    chosen = F.broadcast(chosen.drop("_n", "_part").dropDuplicates(["doc_id"]))
     texts = documents.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, longest).alias("text"))
     return texts.join(chosen, "doc_id")
