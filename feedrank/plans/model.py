@@ -28,15 +28,25 @@ class Threads:
 
     @cached_property
     def posts(self) -> DataFrame:
-        if self.clock == "daily":
-            return dedup.clean_posts(self.feed.posts)
-        return dedup.earliest_posts_by_time(self.feed.posts)
+        """``post_id, ts, day`` of every post."""
+        return dedup.posts_without_text(self.feed.posts, self.clock)
 
     @cached_property
     def comments(self) -> DataFrame:
+        """Every comment without its text and user name."""
+        return dedup.comments_without_text(self.feed.comments, self.clock)
+
+    def post_rows(self, ids: DataFrame) -> DataFrame:
+        """Whole rows of the posts in ``ids`` (``post_id``)."""
+        rows = self.feed.posts.join(ids, "post_id", "left_semi")
+        return dedup.clean_posts(rows) if self.clock == "daily" else dedup.earliest_posts_by_time(rows)
+
+    def comment_rows(self, ids: DataFrame) -> DataFrame:
+        """Whole rows of the comments in ``ids`` (``comment_id``)."""
+        rows = self.feed.comments.join(ids, "comment_id", "left_semi")
         if self.clock == "daily":
-            return dedup.clean_comments(self.feed.comments)
-        return dedup.earliest_comments_by_time(self.feed.comments)
+            return dedup.clean_comments(rows)
+        return dedup.earliest_comments_by_time(rows)
 
     @cached_property
     def roots(self) -> DataFrame:

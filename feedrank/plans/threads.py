@@ -23,8 +23,7 @@ def clean_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 def comment_parent_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each comment replies to a comment, to a post, or to nothing."""
-    comments = dedup.clean_comments(load_feed(spark, folder).comments)
-    return thr.comment_parents(comments)
+    return thr.comment_parents(Threads(load_feed(spark, folder)).comments)
 
 
 def comment_thread_roots(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +47,7 @@ def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
 def comments_with_post(spark: SparkSession, folder: str) -> DataFrame:
     """Comment rows with the id of their root post; rootless comments dropped."""
     t = Threads(load_feed(spark, folder))
-    return t.comments.join(t.rooted, "comment_id").select(
+    return t.comment_rows(t.rooted).join(t.rooted, "comment_id").select(
         "comment_id", "post_id", "ts", "user_id", "comment", "day"
     )
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from feedrank.plans import communities_daily, communities_event, posts_daily, threads
+from feedrank.operators import dedup
+from feedrank.plans import communities_daily, communities_event, posts_daily, posts_event, threads
+from feedrank.sources.feed import load_feed
 
 
 def plan_text(df) -> str:
@@ -27,7 +29,12 @@ def test_daily_top_k_is_limited_before_the_shuffle(spark, tiny):
 
 
 def test_scans_read_only_needed_columns(spark, tiny):
-    text = plan_text(threads.comment_parent_kinds(spark, tiny))
-    assert "ReadSchema: struct<ts:timestamp,comment_id:bigint" in text
+    comments = load_feed(spark, tiny).comments
+    text = plan_text(dedup.comment_heads(comments, ["day", "ts", "user_id"]))
+    columns = "ts:timestamp,comment_id:bigint,user_id:bigint,comment_replied:bigint,post_commented:bigint"
+    # Text and user name would stand between these columns.
+    assert f"ReadSchema: struct<{columns}" in text
+    for job in (posts_daily.top_posts_daily, threads.comment_thread_roots, posts_event.top_posts_as_of):
+        assert "comment:string" not in plan_text(job(spark, tiny))
     likes = plan_text(communities_daily.daily_liker_users(spark, tiny))
     assert "ReadSchema: struct<user_id:bigint,day:bigint>" in likes
