@@ -33,7 +33,7 @@ from feedrank.llm.words import text_batches
 from feedrank.operators.components import connected_components
 
 #: Ratio between the bounds of a band of set sizes.
-BAND = 1.25
+BAND = 1.4
 #: Documents compared with one copy of their common partner.
 GROUP = 500
 #: Counts of a set's shingles by hash; sets differ at least as much as these.
@@ -174,37 +174,52 @@ def segment_keys(
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def indexed_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document its set's size, two hashes of the set, and its keys."""
-    total = documents.count()
+def described_sets(documents: DataFrame, words: int) -> DataFrame:
+    """Per document its set's size, two hashes of the set, and its sketch."""
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, limit=TEXT_BYTES):
             items, offsets = shingle_sets(batch.column("text"), words)
             # One zero more, so that a last empty set has a place to start.
             marks = [np.append(x, np.uint64(0)) for x in (mix(items), mix(items ^ _WORDS[9]))]
             filled = np.diff(offsets) > 0
             marks = [np.where(filled, np.add.reduceat(x, offsets[:-1]), 0).view(np.int64) for x in marks]
-            keys, owners = segment_keys(items, offsets, percent, total)
             place = np.repeat(np.arange(batch.num_rows), np.diff(offsets)) * SKETCH
             place += (items >> np.uint64(58)).astype(np.int64)
             counts = np.minimum(np.bincount(place, minlength=batch.num_rows * SKETCH), 255)
             sketches = [x.tobytes() for x in counts.astype(np.uint8).reshape(-1, SKETCH)]
-            order = np.argsort(owners, kind="stable")
-            ends = np.cumsum(np.bincount(owners, minlength=batch.num_rows))
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.r_[0, ends], pa.int32()), pa.array(keys[order].view(np.int64))
-            )
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(offsets)), *map(pa.array, marks), lists, pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "mark", "mark_2", "keys", "sketch"],
+                [batch.column("doc_id"), pa.array(np.diff(offsets)), *map(pa.array, marks), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "mark", "mark_2", "sketch"],
             )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        index, "doc_id long, n_shingles long, mark long, mark_2 long, keys array<long>, sketch binary"
+        describe, "doc_id long, n_shingles long, mark long, mark_2 long, sketch binary"
     )
 
 
+def set_keys(documents: DataFrame, words: int, percent: int, total: int) -> DataFrame:
+    """``doc_id, key`` for every key of each document's set.
+
+    Keys take several times the room of a text, so they go straight to the
+    tasks where they meet and are stored nowhere; ``total`` is the number of
+    documents in all.
+    """
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, limit=TEXT_BYTES):
+            keys, owners = segment_keys(*shingle_sets(batch.column("text"), words), percent, total)
+            ids = batch.column("doc_id").take(pa.array(owners))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(keys.view(np.int64))], ["doc_id", "key"])
+
+    return documents.mapInArrow(index, "doc_id long, key long")
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """A written table, marked to be sent to every executor if it has few rows."""
+    return F.broadcast(df) if df.count() <= SMALL else df
+
+
 def similar_pairs(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose sets are similar, compared in full.
 
@@ -228,7 +243,7 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame, words: int, percent: i
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     wanted = written(own.unionByName(partners), "shingle-partners")
     meeting = (
-        texts.join(F.broadcast(wanted) if wanted.count() <= SMALL else wanted, "doc_id")
+        texts.join(broadcast_if_small(wanted), "doc_id")
         .repartition("a", "part")
         .sortWithinPartitions("a", "part", "role")
     )
@@ -337,16 +352,17 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     words link with nothing. Repeated rows each get a row; rows that share an
     id share its links, and those without an id are compared with none.
     """
-    sets = written(indexed_sets(documents, words, percent), "shingle-keys")
+    sets = written(described_sets(documents, words), "shingle-sets")
     kinds = ["n_shingles", "mark", "mark_2"]
     usable = sets.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     # One document stands for all with the same set, before any of them meet.
-    distinct = usable.groupBy(*kinds).agg(
-        F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")
-    )
+    distinct = written(usable.groupBy(*kinds).agg(F.min("doc_id").alias("doc_id")), "shingle-classes")
+    copies = usable.select("doc_id").join(distinct, "doc_id", "left_anti").distinct()
+    copies = broadcast_if_small(written(copies, "shingle-copies"))
+    texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     under_key = Window.partitionBy("key").orderBy("doc_id")
     met = (
-        distinct.select("doc_id", F.explode("keys").alias("key"))
+        set_keys(texts.join(copies, "doc_id", "left_anti"), words, percent, sets.count())
         .withColumn("a", F.first("doc_id").over(under_key))
         .where(F.col("doc_id") != F.col("a"))
         .select("key", "a", F.col("doc_id").alias("b"))
