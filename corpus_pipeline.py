@@ -40,8 +40,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Of rows that repeat both id and text one stays; rows without an id all do.
     """
     groups = written(shingle_join.similar_documents(docs, words=5, percent=80), "similar-documents")
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    others = written(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "similar-others")
+    kept = docs.join(shingle_join.broadcast_if_small(others), "doc_id", "left_anti").select(*docs.columns)
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept

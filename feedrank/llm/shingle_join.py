@@ -377,7 +377,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     described = described.join(components, "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    rest = met.select("key", F.col("b").alias("doc_id")).join(described, "doc_id")
+    rest = written(met.select("key", F.col("b").alias("doc_id")).join(described, "doc_id"), "shingle-unconnected")
     more = unconnected_pairs(rest, percent)
     more = written(similar_pairs(documents, more, words, percent), "shingle-links")
     if not more.isEmpty():
