@@ -226,7 +226,7 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame, words: int, percent: i
     Each ``a`` meets its partners in groups of bounded size, each with a copy
     of its text, so a document with many partners spreads over tasks.
     """
-    pairs = pairs.distinct()
+    pairs = written(pairs.distinct(), "shingle-pairs")
     groups = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / GROUP).cast("int").alias("groups"))
     partners = pairs.join(groups, "a").select(
         F.col("b").alias("doc_id"),
