@@ -2,10 +2,11 @@
 
 Blocks of a page that share a path from the root look alike, and article text
 differs from its surroundings by path: long blocks with much punctuation and
-few links. Text length and punctuation are summed per path, smoothed over
-neighbouring blocks and joined with what the markup itself says: landmarks
-such as ``article`` lift their blocks, elements named as menus, adverts or
-comments are left out. Blocks above the page's threshold are its text.
+few links. Text length and punctuation are summed per path, lifted within
+landmarks such as ``article``, and smoothed over neighbouring blocks. Blocks
+above the page's threshold are its text, with the whole landmark that holds
+most of it.
+Menus, adverts and comments are left out wherever the markup names them.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
     re.DOTALL,
 )
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMES = re.compile(r"(?<!\S)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript template iframe".split())
@@ -41,8 +42,10 @@ INLINE = frozenset(
 #: Elements that an opening tag of the same or a block element closes.
 CLOSED_BY_BLOCK = frozenset(["p"])
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
-#: Elements that hold an article, and those that never hold its text.
+#: Elements that hold an article.
 LANDMARKS = frozenset(["article", "main"])
+#: Elements that are a part of an article, never all of it.
+PARTS = frozenset("h1 h2 h3 h4 h5 h6 p li ul ol dl dt dd blockquote pre figure figcaption".split())
 ASIDE = frozenset("head nav header footer aside form button select dialog svg".split())
 #: Words in class, id or role that name the surroundings of an article.
 ASIDE_NAMES = frozenset(
@@ -51,50 +54,49 @@ ASIDE_NAMES = frozenset(
     "popup promo promoted related replies share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: How far a landmark lifts the score of a path.
+LIFT = 2
+#: Share of the high-scoring text that the article's element holds.
+MOST = 0.75
 PUNCTUATION = re.compile(r"[.,;:!?。，、！？；：]")
 
 
-class Block:
-    """A run of text between block elements."""
+class Element:
+    """An element of a page; ``aside`` is 1 for one that is left out."""
 
-    __slots__ = ("path", "parts", "linked", "inside")
+    __slots__ = ("name", "path", "parent", "aside", "landmark")
 
-    def __init__(self, path: str, inside: bool):
-        self.path, self.inside, self.parts, self.linked = path, inside, [], 0
+    def __init__(self, name: str, path: str, parent: int, aside: int, landmark: int):
+        self.name, self.path, self.parent, self.aside, self.landmark = name, path, parent, aside, landmark
 
 
-def page_blocks(page: str) -> list[tuple[str, str, float, bool]]:
-    """Text, path, share of linked text and landmark of each block of a page."""
-    # Per open element: name, path, whether it is left out, in a landmark, in a link.
-    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
-    blocks: list[Block] = []
-    current: Block | None = None
-    end, raw_until = 0, 0
+def page_elements(page: str) -> tuple[list[Element], list[tuple[int, int, str, bool]]]:
+    """Elements of a page, parents first, and its runs of text.
 
-    def add(text: str) -> None:
-        nonlocal current
-        _, path, aside, inside, linked = stack[-1]
-        if aside or not text:
-            return
-        if current is None:
-            current = Block(path, inside)
-            blocks.append(current)
-        current.parts.append(text)
-        current.linked += len(text) * linked
+    A run has the number of its block, its element, the text, and whether it
+    is linked. Inline elements count as their parent unless they are an aside.
+    """
+    elements = [Element("", "", 0, 0, 0)]
+    # Per open element: name, number, in a link.
+    stack: list[tuple[str, int, bool]] = [("", 0, False)]
+    runs: list[tuple[int, int, str, bool]] = []
+    end, raw_until, block = 0, 0, 0
 
     for tag in MARKUP.finditer(page):
         if tag.start() < raw_until:
             continue
-        add(page[max(end, raw_until) : tag.start()])
+        text = page[max(end, raw_until) : tag.start()]
+        if text:
+            runs.append((block, stack[-1][1], text, stack[-1][2]))
         end, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
         if name not in INLINE:
             # A line break parts words, not blocks.
             if name == "br":
-                add(" ")
+                runs.append((block, stack[-1][1], " ", stack[-1][2]))
             else:
-                current = None
+                block += 1
         if tag[1]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == name:
@@ -116,45 +118,107 @@ def page_blocks(page: str) -> list[tuple[str, str, float, bool]]:
                 break
             if stack[depth][0] not in INLINE and stack[depth][0] not in closes:
                 break
-        _, path, aside, inside, linked = stack[-1]
-        names = " ".join("".join(found) for found in NAMES.findall(tag[3])).lower()
-        if name not in LANDMARKS and name not in ("html", "body"):
-            aside = aside or name in ASIDE or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-        if name not in INLINE:
-            path = f"{path}/{name}.{names}" if names else f"{path}/{name}"
-        stack.append((name, path, aside, inside or name in LANDMARKS, linked or name == "a"))
-    add(page[max(end, raw_until) :])
+        _, parent, linked = stack[-1]
+        above, aside, names = elements[parent], 0, ""
+        if tag[3]:
+            names = " ".join("".join(found) for found in NAMES.findall(tag[3])).lower()
+        if name not in ("html", "body", *LANDMARKS):
+            aside = int(name in ASIDE or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)))
+        number = parent
+        if name not in INLINE or aside:
+            number = len(elements)
+            path = f"{above.path}/{name}.{names}" if names else f"{above.path}/{name}"
+            landmark = number if name in LANDMARKS else above.landmark
+            elements.append(Element(name, path, parent, aside, landmark))
+        stack.append((name, number, linked or name == "a"))
+    text = page[max(end, raw_until) :]
+    if text:
+        runs.append((block, stack[-1][1], text, stack[-1][2]))
+    return elements, runs
+
+
+def summed(elements: list[Element], own: list[float]) -> list[float]:
+    """Sums of ``own`` over each element and all inside it."""
+    for number in range(len(elements) - 1, 0, -1):
+        own[elements[number].parent] += own[number]
+    return own
+
+
+def left_out(elements: list[Element]) -> list[bool]:
+    """Which elements lie in a menu, an advert, comments or other surroundings."""
+    out = [False] * len(elements)
+    for number, element in enumerate(elements):
+        out[number] = out[element.parent] or element.aside > 0
+    return out
+
+
+def page_blocks(elements: list[Element], runs: list[tuple[int, int, str, bool]]) -> list[tuple[str, int, float]]:
+    """Text, element and share of linked text of each block outside the surroundings."""
+    out = left_out(elements)
+    blocks: dict[int, tuple[int, list[str], list[int]]] = {}
+    for block, number, text, linked in runs:
+        if not out[number]:
+            _, parts, links = blocks.setdefault(block, (number, [], []))
+            parts.append(text)
+            links.append(len(text) * linked)
     result = []
-    for block in blocks:
-        raw = "".join(block.parts)
+    for number, parts, links in blocks.values():
+        raw = "".join(parts)
         text = " ".join(html.unescape(raw).split())
         if text:
-            result.append((text, block.path, block.linked / len(raw), block.inside))
+            result.append((text, number, sum(links) / len(raw)))
     return result
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page, its blocks joined by one space."""
-    blocks = page_blocks(page or "")
-    if any(inside for *_, inside in blocks):
-        blocks = [block for block in blocks if block[3]]
-    if not blocks:
-        return ""
-    totals: dict[str, np.ndarray] = {}
-    for text, path, linked, _ in blocks:
-        own = [len(text) * (1 - linked), len(PUNCTUATION.findall(text)), 1]
-        totals[path] = totals.get(path, 0) + np.array(own)
+def high_scoring(elements: list[Element], blocks: list[tuple[str, int, float]]) -> np.ndarray:
+    """Places of the blocks whose tag path and surroundings speak for an article."""
+    totals: dict[str, list[float]] = {}
+    for text, number, linked in blocks:
+        total = totals.setdefault(elements[number].path, [0, 0, 0])
+        total[0] += len(text) * (1 - linked) * (LIFT if elements[number].landmark else 1)
+        total[1] += len(PUNCTUATION.findall(text))
+        total[2] += 1
     ratios = {path: size / n * (1 + marks / n) for path, (size, marks, n) in totals.items()}
-    scores = np.array([ratios[path] for _, path, *_ in blocks])
+    scores = np.array([ratios[elements[number].path] for _, number, _ in blocks])
     smooth = np.convolve(np.pad(scores, 1, mode="edge"), [0.25, 0.5, 0.25], mode="valid")
-    # Both the path itself and its surroundings speak for a block.
     fused = np.sqrt(scores * smooth)
     limit = min(0.5 * fused.std(), fused.max())
-    return " ".join(
-        text
-        for (text, _, linked, inside), score in zip(blocks, fused, strict=True)
-        if (inside and linked < 0.8) or (score >= limit and linked < 0.5)
-    )
+    return np.flatnonzero((fused >= limit) & (np.array([linked for *_, linked in blocks]) < 0.5))
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page, its blocks joined by one space."""
+    elements, runs = page_elements(page or "")
+    blocks = page_blocks(elements, runs)
+    if not blocks:
+        return ""
+    high = high_scoring(elements, blocks).tolist()
+    if not high:
+        # Nothing but links: an article only where the markup says so.
+        return " ".join(text for text, number, _ in blocks if elements[number].landmark)
+    # The blocks of an element and all inside it follow one another.
+    first, last = [len(blocks)] * len(elements), [-1] * len(elements)
+    for place, (_, number, _) in enumerate(blocks):
+        first[number], last[number] = min(first[number], place), place
+    for number in range(len(elements) - 1, 0, -1):
+        parent = elements[number].parent
+        first[parent], last[parent] = min(first[parent], first[number]), max(last[parent], last[number])
+    sizes: list[float] = [0] * len(elements)
+    for place in high:
+        text, number, linked = blocks[place]
+        sizes[number] += len(text) * (1 - linked)
+    sizes = summed(elements, sizes)
+
+    def whole(number: int) -> int:
+        """The element of the article that ``number`` is in or a part of."""
+        while elements[number].name in PARTS:
+            number = elements[number].parent
+        return elements[number].landmark or number
+
+    holder = whole(max(n for n, size in enumerate(sizes) if size >= MOST * sizes[0]))
+    kept = set(range(first[holder], last[holder] + 1)) if elements[holder].landmark else set(high)
+    kept |= set(high)
+    return " ".join(blocks[place][0] for place in sorted(kept))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

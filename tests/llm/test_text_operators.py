@@ -139,6 +139,20 @@ def test_main_text_leaves_the_surroundings_out():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+PARAGRAPH = "A paragraph with several marks; it runs on, and on, to some length. " * 5
+
+
+def test_main_text_finds_the_article_beside_marked_cards():
+    card = "<article><h3>Card</h3><p>A short teaser.</p></article>"
+    page = f"<body><div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div>{card}{card}</body>"
+    assert main_text.main_text(page).split() == (PARAGRAPH * 2).split()
+
+
+def test_main_text_keeps_linked_parts_of_the_article():
+    page = f"<article><p>{PARAGRAPH}</p><ul><li><a>A source</a></li></ul></article>"
+    assert main_text.main_text(page).split() == f"{PARAGRAPH} A source".split()
+
+
 def test_encoder_takes_empty_batches():
     ids, starts = bpe.WordBpe(WORD_BPE).encode(pa.array([None], pa.string()))
     assert not len(ids) and starts.tolist() == [0, 0]
