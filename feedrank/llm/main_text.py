@@ -46,13 +46,22 @@ CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 LANDMARKS = frozenset(["article", "main"])
 #: Elements that are a part of an article, never all of it.
 PARTS = frozenset("h1 h2 h3 h4 h5 h6 p li ul ol dl dt dd blockquote pre figure figcaption".split())
-ASIDE = frozenset("head nav header footer aside form button select dialog svg".split())
-#: Words in class, id or role that name the surroundings of an article.
+#: Elements that never hold an article, and those that may be wrapped around one.
+ASIDE = frozenset("head nav footer aside button select dialog svg".split())
+WRAPPERS = frozenset(["form", "header"])
+#: Classes, ids and roles of menus, adverts and comments.
 ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
-    "popup promo promoted related replies share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts ad-banner ad-container ad-slot adsbygoogle promo promoted "
+    "sponsor sponsored breadcrumb breadcrumbs menu main-menu main-nav nav navbar nav-menu navigation "
+    "site-nav toolbar footer site-footer page-footer contentinfo comment comments comment-list "
+    "comments-area comments-list comments-section comment-section disqus disqus-thread replies "
+    "cookie cookies cookie-banner cookie-notice consent".split()
+)
+#: Those of other surroundings, which some pages also give to what holds the article.
+WRAPPER_NAMES = frozenset(
+    "banner complementary masthead modal newsletter notice popup related related-articles "
+    "related-posts share share-buttons sharing sidebar site-header social social-share subscribe "
+    "widget widget-area".split()
 )
 #: How far a landmark lifts the score of a path.
 LIFT = 2
@@ -62,7 +71,7 @@ PUNCTUATION = re.compile(r"[.,;:!?。，、！？；：]")
 
 
 class Element:
-    """An element of a page; ``aside`` is 1 for one that is left out."""
+    """An element of a page; ``aside`` is 1 if it may wrap an article, 2 if it does not."""
 
     __slots__ = ("name", "path", "parent", "aside", "landmark")
 
@@ -123,7 +132,13 @@ def page_elements(page: str) -> tuple[list[Element], list[tuple[int, int, str, b
         if tag[3]:
             names = " ".join("".join(found) for found in NAMES.findall(tag[3])).lower()
         if name not in ("html", "body", *LANDMARKS):
-            aside = int(name in ASIDE or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)))
+            tokens = names.replace("_", "-").split()
+            # An article's own header and footer belong to it.
+            own = name in ("header", "footer") and elements[above.landmark].name == "article"
+            if (name in ASIDE and not own) or not ASIDE_NAMES.isdisjoint(tokens):
+                aside = 2
+            elif (name in WRAPPERS and not own) or not WRAPPER_NAMES.isdisjoint(tokens):
+                aside = 1
         number = parent
         if name not in INLINE or aside:
             number = len(elements)
@@ -144,17 +159,37 @@ def summed(elements: list[Element], own: list[float]) -> list[float]:
     return own
 
 
-def left_out(elements: list[Element]) -> list[bool]:
-    """Which elements lie in a menu, an advert, comments or other surroundings."""
+def left_out(elements: list[Element], runs: list[tuple[int, int, str, bool]]) -> list[bool]:
+    """Which elements lie in a menu, an advert, comments or other surroundings.
+
+    What holds the page's longest landmark or most of its text is none of these,
+    whatever its name.
+    """
+    sizes: list[float] = [0] * len(elements)
+    for _, number, text, _ in runs:
+        sizes[number] += len(text.strip())
+    plain = list(sizes)
+    sizes = summed(elements, sizes)
+    within = [0] * len(elements)
+    for number, element in enumerate(elements):
+        within[number] = max(element.aside, within[element.parent])
+    landmarks = [n for n, element in enumerate(elements) if element.name in LANDMARKS and sizes[n]]
+    spared = {n for n, element in enumerate(elements) if element.aside == 1 and 2 * sizes[n] > sizes[0]}
+    longest = max(landmarks, key=lambda n: (within[n] < 2, sizes[n]), default=0)
+    # Comments are often articles of their own, beside one that is not marked.
+    if within[longest] < 2 or not any(size for size, aside in zip(plain, within, strict=True) if aside < 2):
+        while longest:
+            spared.add(longest)
+            longest = elements[longest].parent
     out = [False] * len(elements)
     for number, element in enumerate(elements):
-        out[number] = out[element.parent] or element.aside > 0
+        out[number] = out[element.parent] or (element.aside > 0 and number not in spared)
     return out
 
 
 def page_blocks(elements: list[Element], runs: list[tuple[int, int, str, bool]]) -> list[tuple[str, int, float]]:
     """Text, element and share of linked text of each block outside the surroundings."""
-    out = left_out(elements)
+    out = left_out(elements, runs)
     blocks: dict[int, tuple[int, list[str], list[int]]] = {}
     for block, number, text, linked in runs:
         if not out[number]:

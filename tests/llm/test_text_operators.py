@@ -153,6 +153,15 @@ def test_main_text_keeps_linked_parts_of_the_article():
     assert main_text.main_text(page).split() == f"{PARAGRAPH} A source".split()
 
 
+@pytest.mark.parametrize(
+    "holder", ["div class='layout has-sidebar'", "div id=no-comments", "form", "div class='wide sidebar'", "div data-id=menu"]
+)
+def test_main_text_keeps_an_article_whatever_is_around_it(holder):
+    comments = f"<div id=comments><article><p>{PARAGRAPH}</p></article></div>"
+    page = f"<body><{holder}><article><h1>Title</h1><p>{PARAGRAPH}</p></article></{holder.split()[0]}>{comments}</body>"
+    assert main_text.main_text(page).split() == f"Title {PARAGRAPH}".split()
+
+
 def test_encoder_takes_empty_batches():
     ids, starts = bpe.WordBpe(WORD_BPE).encode(pa.array([None], pa.string()))
     assert not len(ids) and starts.tolist() == [0, 0]
