@@ -4,8 +4,8 @@ Blocks of a page that share a path from the root look alike, and article text
 differs from its surroundings by path: long blocks with much punctuation and
 few links. Text length and punctuation are summed per path, lifted within
 landmarks such as ``article``, and smoothed over neighbouring blocks. Blocks
-above the page's threshold are its text, with the whole landmark that holds
-most of it.
+above the page's threshold show where the article is; the element that holds
+most of their text is kept whole, with its headings, short items and links.
 Menus, adverts and comments are left out wherever the markup names them.
 """
 
@@ -44,8 +44,9 @@ CLOSED_BY_BLOCK = frozenset(["p"])
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 #: Elements that hold an article.
 LANDMARKS = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that are a part of an article, never all of it.
-PARTS = frozenset("h1 h2 h3 h4 h5 h6 p li ul ol dl dt dd blockquote pre figure figcaption".split())
+PARTS = HEADINGS | frozenset("p li ul ol dl dt dd blockquote pre figure figcaption".split())
 #: Elements that never hold an article, and those that may be wrapped around one.
 ASIDE = frozenset("head nav footer aside button select dialog svg".split())
 WRAPPERS = frozenset(["form", "header"])
@@ -251,8 +252,25 @@ def main_text(page: str | None) -> str:
         return elements[number].landmark or number
 
     holder = whole(max(n for n, size in enumerate(sizes) if size >= MOST * sizes[0]))
-    kept = set(range(first[holder], last[holder] + 1)) if elements[holder].landmark else set(high)
-    kept |= set(high)
+    # A headline often stands just outside the element with the text.
+    above = holder
+    while above and not elements[holder].landmark:
+        above = elements[above].parent
+        added = [*range(first[above], first[holder]), *range(last[holder] + 1, last[above] + 1)]
+        if any(blocks[n][2] >= 0.5 or elements[blocks[n][1]].landmark for n in added):
+            break
+        if any(elements[blocks[n][1]].name in HEADINGS for n in added if n < first[holder]):
+            holder = above
+    kept = set(range(first[holder], last[holder] + 1))
+    if not elements[holder].landmark:
+        # Links before the text are a menu, and so are those at the page's end.
+        ends = range(high[-1] + 1, len(blocks)) if elements[holder].name in ("", "html", "body") else ()
+        kept -= {n for n in (*range(high[0]), *ends) if blocks[n][2] >= 0.8}
+    for place in high:
+        if place not in kept:
+            other = whole(blocks[place][1])
+            apart = first[other] > last[holder] or last[other] < first[holder]
+            kept |= set(range(first[other], last[other] + 1)) if apart else {place}
     return " ".join(blocks[place][0] for place in sorted(kept))
 
 

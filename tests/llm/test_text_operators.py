@@ -162,6 +162,14 @@ def test_main_text_keeps_an_article_whatever_is_around_it(holder):
     assert main_text.main_text(page).split() == f"Title {PARAGRAPH}".split()
 
 
+@pytest.mark.parametrize("holder", ["div", "form", "td"])
+def test_main_text_is_whole_without_landmarks(holder):
+    parts = f"<h2>Short</h2><p>{PARAGRAPH}</p><ul><li>one</li><li><a>two</a></li></ul><table><tr><td>3</td></tr></table>"
+    menu = "<ul><li><a>Home</a></li><li><a>News</a></li></ul>"
+    page = f"<body>{menu}<{holder}><h1>Title</h1><p>{PARAGRAPH}</p>{parts}</{holder}><div><a>Imprint</a></div></body>"
+    assert main_text.main_text(page).split() == f"Title {PARAGRAPH} Short {PARAGRAPH} one two 3".split()
+
+
 def test_encoder_takes_empty_batches():
     ids, starts = bpe.WordBpe(WORD_BPE).encode(pa.array([None], pa.string()))
     assert not len(ids) and starts.tolist() == [0, 0]
