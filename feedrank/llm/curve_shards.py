@@ -16,6 +16,8 @@ from feedrank.llm.storage import written
 BITS = 10
 #: Bytes that a row takes besides its text.
 ROW_BYTES = 16
+#: Order of the documents along the curve.
+ORDER = ["curve", "text_crc32", "doc_id"]
 
 
 def hilbert_index(cells: list[Column], bits: int = BITS) -> Column:
@@ -108,14 +110,8 @@ def cut_in_order(df: DataFrame, order: list[str], shards: int, name: str) -> Dat
     )
 
 
-def shard_documents(documents: DataFrame, shards: int = 40, name: str = "curve-shards") -> DataFrame:
-    """Deal documents into shards along a curve over source, language, length and id.
-
-    Returns ``doc_id``, ``size`` (UTF-8 bytes of the text and ``ROW_BYTES``),
-    ``text_crc32``, the dimensions' ``curve`` index, ``shard`` and ``slot``.
-    Null texts count as none, null labels as a label of their own. Repeated
-    rows take a slot each, and an empty table gives none.
-    """
+def curve_columns(documents: DataFrame) -> list[Column]:
+    """``doc_id``, ``size``, ``text_crc32`` and ``curve`` of ``documents``."""
     text = F.coalesce("text", F.lit("")).cast("binary")
     bounds = documents.agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high"))
     size = F.octet_length(text)
@@ -127,23 +123,35 @@ def shard_documents(documents: DataFrame, shards: int = 40, name: str = "curve-s
         numeric_cell(F.log2(size + 1.0), F.lit(0.0), F.lit(31.0)),
         numeric_cell(F.col("doc_id"), F.lit(low or 0), F.lit(high or 0)),
     ]
-    rows = documents.select(
+    return [
         F.col("doc_id").cast("long"),
         (size + F.lit(ROW_BYTES)).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         hilbert_index(cells).alias("curve"),
-    )
-    return cut_in_order(rows, ["curve", "text_crc32", "doc_id"], shards, name)
+    ]
+
+
+def shard_documents(documents: DataFrame, shards: int = 40, name: str = "curve-shards") -> DataFrame:
+    """Deal documents into shards along a curve over source, language, length and id.
+
+    Returns ``doc_id``, ``size`` (UTF-8 bytes of the text and ``ROW_BYTES``),
+    ``text_crc32``, the dimensions' ``curve`` index, ``shard`` and ``slot``.
+    Null texts count as none, null labels as a label of their own. Repeated
+    rows take a slot each, and an empty table gives none.
+    """
+    return cut_in_order(documents.select(*curve_columns(documents)), ORDER, shards, name)
 
 
 def write_shards(documents: DataFrame, target: str, shards: int = 40) -> None:
     """Write whole documents to one folder per shard for pruning by any dimension.
 
-    Documents join their shard by ``doc_id``, which must be unique here.
+    Documents go along the curve with all their columns, so every row is
+    written once, also when ids repeat or are null.
     """
-    places = shard_documents(documents, shards).select("doc_id", "shard", "slot")
+    rows = documents.select(*curve_columns(documents), F.struct("*").alias("document"))
     (
-        documents.join(places, "doc_id")
+        cut_in_order(rows, ORDER, shards, "whole-documents")
+        .select("document.*", "shard", "slot")
         .repartition("shard")
         .sortWithinPartitions("shard", "slot")
         .write.partitionBy("shard")

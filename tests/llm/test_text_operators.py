@@ -129,6 +129,15 @@ def test_curve_shards_are_even(documents):
     assert {len(own) for own in slots} == {2, 3}
 
 
+def test_written_shards_hold_every_row_once(spark, documents, scratch_dir):
+    rows = documents.drop("shard")
+    rows = rows.union(rows.where("doc_id is null or doc_id < 2"))
+    curve_shards.write_shards(rows, f"{scratch_dir}/shards", 5)
+    found = spark.read.parquet(f"{scratch_dir}/shards")
+    assert rows.exceptAll(found.select(*rows.columns)).isEmpty()
+    assert found.count() == rows.count() == found.select("shard", "slot").distinct().count()
+
+
 def test_main_text_leaves_the_surroundings_out():
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a>Home</a></nav>"
