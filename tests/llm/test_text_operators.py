@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedrank.llm import bpe, curve_shards, main_text, packing, shingle_join, token_shards
+from feedrank.llm import bpe, curve_shards, main_text, packing, samples, shingle_join, token_shards
 from feedrank.llm.words import load_tokenizer
 
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -138,6 +138,15 @@ def test_written_shards_hold_every_row_once(spark, documents, scratch_dir):
     assert found.count() == rows.count() == found.select("shard", "slot").distinct().count()
 
 
+def test_samples_reach_all_of_a_long_text(spark):
+    text = "".join(chr(0x4E00 + i) for i in range(4000))
+    rows = spark.createDataFrame([(i, text, "x") for i in range(200)] + [(200, "short", "x")], "doc_id long, text string, label string")
+    found = {row.doc_id: row.text for row in samples.labelled_sample(rows, rows.select("doc_id", "label"), 300, 400).collect()}
+    assert found.pop(200) == "short" and len(found) == 200
+    assert all(len(part) == 100 and part in text for one in found.values() for part in one.split("\n"))
+    assert len(set("".join(found.values())) - {"\n"}) > 3900
+
+
 def test_main_text_leaves_the_surroundings_out():
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a>Home</a></nav>"
