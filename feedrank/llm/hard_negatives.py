@@ -171,7 +171,7 @@ def best_in_windows(trees: DataFrame, anchors: DataFrame, k: int, same: bool) ->
     groups = max(1, -(-anchors.count() // ANCHORS))
     blocks = trees.select("dims", "block")
     group = F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("group")
-    asked = anchors.withColumn("dims", F.size("vector")).select("*", group).join(blocks, "dims")
+    asked = anchors.withColumn("dims", F.size("vector").cast("long")).select("*", group).join(blocks, "dims")
     held = trees.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
 
     def meet(questions: pa.Table, stored: pa.Table) -> pa.Table:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from feedrank.llm import bag_search, decontamination, hard_negatives
+from feedrank.llm.storage import written
 
 TERM = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 LOWER = str.maketrans({chr(code): chr(code + 32) for code in range(65, 91)})
@@ -154,6 +155,9 @@ def brute_force_negatives(rows: list) -> set:
 def test_negatives_equal_brute_force(spark, monkeypatch, rows_per_tree):
     monkeypatch.setattr(hard_negatives, "ROWS", rows_per_tree)
     monkeypatch.setattr(hard_negatives, "ANCHORS", 20)
+    # Small tables keep all their partitions, as large ones do.
+    monkeypatch.setattr(hard_negatives, "written", lambda df, name: written(df.repartition(7), name))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     random = np.random.default_rng(2)
     centres = random.integers(-60, 60, (5, 8))
     vectors = centres[random.integers(0, 5, 500)] + random.integers(-25, 25, (500, 8))
@@ -163,6 +167,7 @@ def test_negatives_equal_brute_force(spark, monkeypatch, rows_per_tree):
     rows.append((999, 7, vectors[0].tolist()))  # the only row of its label
     table = spark.createDataFrame(rows, "vec_id long, label int, vector array<long>")
     found = hard_negatives.hard_negatives(table, table.where("vec_id % 10 = 0")).collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     expected = brute_force_negatives(rows)
     assert expected and {tuple(row) for row in found} == expected and len(found) == len(expected)
 
