@@ -12,8 +12,8 @@ meet under the shingles of one segment, within bands of similar set sizes:
   follows from the size of the band and the number of documents.
 
 Documents that meet are compared exactly, first with the smallest id under
-their key. Documents not connected by then meet each other where counts of
-their shingles allow a link.
+their key. Documents that met the same one and are not connected by then meet
+each other, once for all keys, where counts of their shingles allow a link.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ BAND = 1.4
 #: Documents compared with one copy of their common partner.
 GROUP = 500
 #: Counts of a set's shingles by hash; sets differ at least as much as these.
-SKETCH = 64
+SKETCH = 256
 #: Documents under one key that one side of a comparison holds.
 BLOCK = 1024
 #: Bytes of text whose shingles a task holds at once; each byte takes about a
@@ -185,7 +185,7 @@ def described_sets(documents: DataFrame, words: int) -> DataFrame:
             filled = np.diff(offsets) > 0
             marks = [np.where(filled, np.add.reduceat(x, offsets[:-1]), 0).view(np.int64) for x in marks]
             place = np.repeat(np.arange(batch.num_rows), np.diff(offsets)) * SKETCH
-            place += (items >> np.uint64(58)).astype(np.int64)
+            place += (items >> np.uint64(65 - SKETCH.bit_length())).astype(np.int64)
             counts = np.minimum(np.bincount(place, minlength=batch.num_rows * SKETCH), 255)
             sketches = [x.tobytes() for x in counts.astype(np.uint8).reshape(-1, SKETCH)]
             yield pa.RecordBatch.from_arrays(
@@ -274,11 +274,11 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame, words: int, percent: i
 
 
 def unconnected_pairs(meetings: DataFrame, percent: int) -> DataFrame:
-    """Pairs under one key in different components whose sketches allow a link.
+    """Pairs in one group but different components whose sketches allow a link.
 
-    ``meetings`` has ``key, doc_id, component, n_shingles, sketch``. The
-    documents of a key meet in pairs of blocks, so a frequent key spreads over
-    tasks; only pairs that may be similar leave them.
+    ``meetings`` has ``key, doc_id, component, n_shingles, sketch``; ``key``
+    names the group. Its documents meet in pairs of blocks, so a large group
+    spreads over tasks; only pairs that may be similar leave them.
     """
     sizes = meetings.groupBy("key").agg(
         F.min("component").alias("_low"),
@@ -371,13 +371,14 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     met = written(met, "shingle-meetings")
     links = written(similar_pairs(documents, met.select("a", "b"), words, percent), "shingle-links")
     components = written(_components(links), "shingle-components")
-    # Documents under one key that no link connects so far; the first of each
-    # key has met the others.
+    # Documents that no link connects so far. The first of each key has met the
+    # others; those that met the same first one now meet each other.
     described = usable.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
     described = described.join(components, "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    rest = written(met.select("key", F.col("b").alias("doc_id")).join(described, "doc_id"), "shingle-unconnected")
+    met = met.select(F.col("a").alias("key"), F.col("b").alias("doc_id")).distinct()
+    rest = written(met.join(described, "doc_id"), "shingle-unconnected")
     more = unconnected_pairs(rest, percent)
     more = written(similar_pairs(documents, more, words, percent), "shingle-links")
     if not more.isEmpty():

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import zlib
 
 import numpy as np
@@ -188,6 +189,47 @@ def test_main_text_is_whole_without_landmarks(holder):
     assert main_text.main_text(page).split() == f"Title {PARAGRAPH} Short {PARAGRAPH} one two 3".split()
 
 
+@pytest.mark.parametrize(
+    "name", ["notice", "reader-comments", "user_comments", "sidebar-left", "left-sidebar widget", "site-notice"]
+)
+def test_main_text_leaves_long_surroundings_out(name):
+    beside = f"<div class='{name}'><p>{PARAGRAPH * 4}</p></div>"
+    article = f"<article><h1>Title</h1><p>{PARAGRAPH}</p></article>"
+    for page in (beside + article, article + beside):
+        assert main_text.main_text(f"<body>{page}</body>").split() == f"Title {PARAGRAPH}".split()
+
+
+@pytest.mark.parametrize("tags", ["<b>", "</i>", "<b></i>", "<b><p>"])
+def test_main_text_of_many_open_tags_takes_no_time(tags):
+    page = f"<body><article>{tags * 20_000}" + f"<p>{PARAGRAPH}</p>" * 50
+    started = time.process_time()
+    assert main_text.main_text(page).split() == (PARAGRAPH * 50).split()
+    assert time.process_time() - started < 5
+
+
+def test_many_near_copies_equal_brute_force(spark):
+    random = np.random.default_rng(8)
+    rows = []
+    for family in range(4):
+        base = [f"f{family}w{i}" for i in random.integers(0, 900, 220)]
+        for _ in range(110):
+            words = list(base)
+            for place in random.integers(0, len(words), random.integers(0, 16)):
+                words[place] = f"n{random.integers(0, 10**6)}"
+            rows.append((len(rows), " ".join(words)))
+    sets = [{tuple(words[i : i + 4]) for i in range(len(words) - 3)} for words in (text.split() for _, text in rows)]
+    smallest = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a - a % 110, a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((smallest[a], smallest[b]))
+                smallest = [low if x == high else x for x in smallest]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in shingle_join.similar_documents(table, 4, 85).collect()}
+    assert found == dict(enumerate(smallest))
+    assert 8 < len(set(smallest)) < len(rows) - 50
+
+
 def test_encoder_takes_empty_batches():
     ids, starts = bpe.WordBpe(WORD_BPE).encode(pa.array([None], pa.string()))
     assert not len(ids) and starts.tolist() == [0, 0]
