@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,6 +65,10 @@ WRAPPER_NAMES = frozenset(
     "related-posts share share-buttons sharing sidebar site-header social social-share subscribe "
     "widget widget-area".split()
 )
+#: Single words of all these names, which also count inside longer names, unless
+#: the name begins with a word that tells what a page has or lacks.
+NAME_WORDS = frozenset(name for name in ASIDE_NAMES | WRAPPER_NAMES if "-" not in name)
+TELLING = frozenset("has no not with without is hide show".split())
 #: How far a landmark lifts the score of a path.
 LIFT = 2
 #: Share of the high-scoring text that the article's element holds.
@@ -71,6 +76,12 @@ MOST = 0.75
 PUNCTUATION = re.compile(r"[.,;:!?。，、！？；：]")
 
 
+def names_surroundings(token: str) -> bool:
+    """Whether a class, id or role like ``reader-comments`` names surroundings."""
+    first, *rest = token.split("-")
+    return bool(rest) and first not in TELLING and not NAME_WORDS.isdisjoint((first, *rest))
+
+
 class Element:
     """An element of a page; ``aside`` is 1 if it may wrap an article, 2 if it does not."""
 
@@ -91,6 +102,11 @@ def page_elements(page: str) -> tuple[list[Element], list[tuple[int, int, str, b
     stack: list[tuple[str, int, bool]] = [("", 0, False)]
     runs: list[tuple[int, int, str, bool]] = []
     end, raw_until, block = 0, 0, 0
+    opened: Counter[str] = Counter()
+
+    def close(depth: int) -> None:
+        opened.subtract(name for name, *_ in stack[depth:])
+        del stack[depth:]
 
     for tag in MARKUP.finditer(page):
         if tag.start() < raw_until:
@@ -108,9 +124,9 @@ def page_elements(page: str) -> tuple[list[Element], list[tuple[int, int, str, b
             else:
                 block += 1
         if tag[1]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[name] else ():
                 if stack[depth][0] == name:
-                    del stack[depth:]
+                    close(depth)
                     break
             continue
         if name in RAW:
@@ -122,9 +138,9 @@ def page_elements(page: str) -> tuple[list[Element], list[tuple[int, int, str, b
             continue
         closes = CLOSED_BY_BLOCK if name not in INLINE else frozenset()
         closes = closes | {name} if name in CLOSED_BY_SAME else closes
-        for depth in range(len(stack) - 1, 0, -1):
+        for depth in range(len(stack) - 1, 0, -1) if any(opened[x] for x in closes) else ():
             if stack[depth][0] in closes:
-                del stack[depth:]
+                close(depth)
                 break
             if stack[depth][0] not in INLINE and stack[depth][0] not in closes:
                 break
@@ -140,6 +156,8 @@ def page_elements(page: str) -> tuple[list[Element], list[tuple[int, int, str, b
                 aside = 2
             elif (name in WRAPPERS and not own) or not WRAPPER_NAMES.isdisjoint(tokens):
                 aside = 1
+            elif any(map(names_surroundings, tokens)):
+                aside = 1
         number = parent
         if name not in INLINE or aside:
             number = len(elements)
@@ -147,6 +165,7 @@ def page_elements(page: str) -> tuple[list[Element], list[tuple[int, int, str, b
             landmark = number if name in LANDMARKS else above.landmark
             elements.append(Element(name, path, parent, aside, landmark))
         stack.append((name, number, linked or name == "a"))
+        opened[name] += 1
     text = page[max(end, raw_until) :]
     if text:
         runs.append((block, stack[-1][1], text, stack[-1][2]))
@@ -163,8 +182,8 @@ def summed(elements: list[Element], own: list[float]) -> list[float]:
 def left_out(elements: list[Element], runs: list[tuple[int, int, str, bool]]) -> list[bool]:
     """Which elements lie in a menu, an advert, comments or other surroundings.
 
-    What holds the page's longest landmark or most of its text is none of these,
-    whatever its name.
+    What holds the page's longest landmark is none of these, whatever its name,
+    nor is what holds most of the text if no landmark lies outside it.
     """
     sizes: list[float] = [0] * len(elements)
     for _, number, text, _ in runs:
@@ -175,7 +194,13 @@ def left_out(elements: list[Element], runs: list[tuple[int, int, str, bool]]) ->
     for number, element in enumerate(elements):
         within[number] = max(element.aside, within[element.parent])
     landmarks = [n for n, element in enumerate(elements) if element.name in LANDMARKS and sizes[n]]
-    spared = {n for n, element in enumerate(elements) if element.aside == 1 and 2 * sizes[n] > sizes[0]}
+    # Landmarks in each element; those in menus or comments do not count.
+    held = summed(elements, [float(n in landmarks and within[n] < 2) for n in range(len(elements))])
+    spared = {
+        n
+        for n, element in enumerate(elements)
+        if element.aside == 1 and 2 * sizes[n] > sizes[0] and held[n] == held[0]
+    }
     longest = max(landmarks, key=lambda n: (within[n] < 2, sizes[n]), default=0)
     # Comments are often articles of their own, beside one that is not marked.
     if within[longest] < 2 or not any(size for size, aside in zip(plain, within, strict=True) if aside < 2):
