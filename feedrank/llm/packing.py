@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.llm.words import text_batches, word_encoder
+from feedrank.llm.words import BATCH_BYTES, KNOWN_WORDS, text_batches, word_encoder
 
 WINDOW = 4096
 #: Tokens in a step of the histogram; combinations are sums of whole steps.
@@ -147,20 +147,29 @@ def pack(lengths: np.ndarray, window: int = WINDOW, step: int = STEP) -> dict[st
     return {name: np.concatenate(x) for name, x in zip(names, zip(*parts, strict=True), strict=True)}
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
+def pack_documents(
+    documents: DataFrame,
+    tokenizer: str,
+    end_id: int = 2,
+    batch_bytes: int = BATCH_BYTES,
+    known_words: int = KNOWN_WORDS,
+) -> DataFrame:
     """All documents as pieces of sequences of at most ``WINDOW`` tokens.
 
     Every id, the ``end_id`` after each document included, lies in one piece;
     ``ids_crc32`` covers a piece's ids as little-endian unsigned 32-bit
     integers. Null and empty texts consist of ``end_id`` alone. Rows are
     packed one by one, also when ids repeat or are null.
+
+    ``batch_bytes`` of text are packed together, and ``known_words`` keep their
+    ids from batch to batch; less of both takes less memory and more time.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer, False)
+        encode = word_encoder(tokenizer, False, known_words)
         # Sequence ids of different tasks lie in ranges of their own.
         done = TaskContext.get().partitionId() << 33
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, limit=batch_bytes):
             ids, offsets = encode(batch.column("text"))
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
             offsets = offsets + np.arange(len(offsets))

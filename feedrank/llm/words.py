@@ -19,6 +19,9 @@ import pyarrow.compute as pc
 #: Bytes of text handled at once; bounds a task's memory whatever the row count.
 BATCH_BYTES = 12 << 20
 
+#: Words whose ids an encoder keeps, at about 200 bytes each.
+KNOWN_WORDS = 800_000
+
 #: Where cutting before every space could part a run of white space that a
 #: byte-level tokeniser keeps together.
 _WIDE_GAP = r"[\s\x0B\x{85}\pZ] (?:[\s\x0B\x{85}\pZ]|$)"
@@ -42,6 +45,8 @@ def text_batches(
             last = max(first + 1, int(np.searchsorted(ends, done + limit, side="right")))
             yield batch.slice(first, last - first)
             first = last
+    # The worker goes on to other tasks; what this one freed goes back.
+    pa.default_memory_pool().release_unused()
 
 
 def distinct_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -103,7 +108,7 @@ class WordEncoder:
     #: Parts joined words where the tokenizer drops white space.
     MARK = "\0"
 
-    def __init__(self, path: str, keeps_spaces: bool, capacity: int = 800_000):
+    def __init__(self, path: str, keeps_spaces: bool, capacity: int = KNOWN_WORDS):
         self.tokenizer, self.keeps_spaces = load_tokenizer(path), keeps_spaces
         self.capacity = capacity
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
@@ -196,6 +201,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str, keeps_spaces: bool) -> WordEncoder:
+def word_encoder(path: str, keeps_spaces: bool, capacity: int = KNOWN_WORDS) -> WordEncoder:
     """One encoder for all tasks of a Python worker, with the words it knows."""
-    return WordEncoder(path, keeps_spaces)
+    return WordEncoder(path, keeps_spaces, capacity)
