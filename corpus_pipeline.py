@@ -52,7 +52,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the remaining documents into training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(docs, tokenizer)
+    # Executors still hold memory of the stages before this one.
+    return packing.pack_documents(docs, tokenizer, batch_bytes=4 << 20, known_words=200_000)
 
 
 STAGES = [
