@@ -13,8 +13,6 @@ Trees are built once and stored; every anchor meets every tree.
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -28,6 +26,8 @@ from feedrank.llm.vectors import matrix
 ROWS, ANCHORS = 8192, 4096
 #: Children of a node, and the most rows of a leaf that do not all coincide.
 CHILDREN, LEAF = 16, 128
+#: Nodes with the highest bounds that an anchor opens at once.
+FRONT = 256
 #: Rounding of distances, against the square of the longest vector.
 ROUNDING = 1e-9
 
@@ -79,6 +79,12 @@ def build_tree(rows: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     return order, {"centres": back[centres], "radii": radii, "firsts": firsts, "lasts": lasts, "children": children}
 
 
+def joined_ranges(firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges ``firsts[i]:lasts[i]``, one range after another."""
+    sizes = lasts - firsts
+    return np.arange(sizes.sum()) + np.repeat(firsts - np.cumsum(sizes) + sizes, sizes)
+
+
 class Windows:
     """The best rows found so far within each of an anchor's score windows."""
 
@@ -100,8 +106,7 @@ class Windows:
 
     def may_hold(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Which score ranges could still add to a window, ties included."""
-        fits = (high[:, None] >= self.needed) & (low[:, None] <= self.highs)
-        return fits.any(1)
+        return ((high[:, None] >= self.needed) & (low[:, None] <= self.highs)).any(1)
 
 
 class CoverTree:
@@ -115,32 +120,36 @@ class CoverTree:
         self.centres = self.rows[centres]
         self.length = (self.rows**2).sum(1).max(initial=0)
 
-    def bounds(self, anchor: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
-        """Least and greatest scores that rows of nodes ``first:last`` can have."""
+    def bounds(self, anchor: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Least and greatest scores that rows of these nodes can have."""
         both = (anchor**2).sum() + self.length
-        away = np.sqrt(np.maximum(0, both - 2 * self.centres[first:last] @ anchor))
-        radii, spare = self.radii[first:last], ROUNDING * both + ROUNDING
+        away = np.sqrt(np.maximum(0, both - 2 * self.centres[nodes] @ anchor))
+        radii, spare = self.radii[nodes], ROUNDING * both + ROUNDING
         low = (both - (away + radii) ** 2) / 2 - spare
         return low, (both - np.maximum(0, away - radii) ** 2) / 2 + spare
 
     def search(self, anchor_id: int, anchor: np.ndarray, label: int, same: bool, windows: Windows) -> None:
         """Add the rows with (``same``) or without the anchor's label to ``windows``."""
-        low, high = self.bounds(anchor, 0, 1)
-        waiting = [(-high[0], 0, low[0])]
-        while waiting:
-            above, node, below = heapq.heappop(waiting)
-            if not windows.may_hold(np.array([below]), np.array([-above]))[0]:
-                continue
-            first, last = self.children[node], self.children[node + 1]
-            if first < last:
-                low, high = self.bounds(anchor, first, last)
-                for child in np.flatnonzero(windows.may_hold(low, high)).tolist():
-                    heapq.heappush(waiting, (-high[child], first + child, low[child]))
-                continue
-            rows = slice(self.firsts[node], self.lasts[node])
-            fits = ((self.labels[rows] == label) == same) & (self.ids[rows] != anchor_id)
-            scores = (self.rows[rows][fits] @ anchor).astype(np.int64)
-            windows.add(self.ids[rows][fits], scores)
+        nodes = np.zeros(1, np.int64)
+        low, high = self.bounds(anchor, nodes)
+        while True:
+            fits = np.flatnonzero(windows.may_hold(low, high))
+            if not len(fits):
+                return
+            fits = fits[np.argsort(-high[fits], kind="stable")]
+            best, rest = nodes[fits[:FRONT]], fits[FRONT:]
+            inner = self.children[best] < self.children[best + 1]
+            leaves, inside = best[~inner], best[inner]
+            rows = joined_ranges(self.firsts[leaves], self.lasts[leaves])
+            rows = rows[((self.labels[rows] == label) == same) & (self.ids[rows] != anchor_id)]
+            # Multiplying all rows in place costs less than copying many of them.
+            many = 4 * len(rows) > len(self.rows)
+            scores = (self.rows @ anchor)[rows] if many else self.rows[rows] @ anchor
+            windows.add(self.ids[rows], scores.astype(np.int64))
+            below = joined_ranges(self.children[inside], self.children[inside + 1])
+            bounds = self.bounds(anchor, below)
+            nodes = np.r_[nodes[rest], below]
+            low, high = np.r_[low[rest], bounds[0]], np.r_[high[rest], bounds[1]]
 
 
 def stored_trees(rows: DataFrame) -> DataFrame:
