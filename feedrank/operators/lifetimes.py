@@ -38,9 +38,13 @@ def daily_segments(items: DataFrame, initial: int = INITIAL_SCORE) -> DataFrame:
     expiry_day, seg_start, seg_end, n, s``: one row per activity day before
     expiry, valid for days ``seg_start..seg_end``, where the post's total on
     day ``t`` is ``n * (initial - t) + s``.
+
+    With a column ``since``, an item counts from that day on rather than from
+    its birth day; its score still falls from its birth day.
     """
-    act = items.groupBy("post_id", F.col("day").alias("seg_start")).agg(
-        F.count(F.lit(1)).alias("cnt")
+    since = "since" if "since" in items.columns else "day"
+    act = items.groupBy("post_id", F.col(since).alias("seg_start")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum("day").alias("births")
     )
     order = Window.partitionBy("post_id").orderBy("seg_start")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -48,11 +52,12 @@ def daily_segments(items: DataFrame, initial: int = INITIAL_SCORE) -> DataFrame:
         "post_id",
         "seg_start",
         F.sum("cnt").over(running).alias("n"),
-        F.sum(F.col("cnt") * F.col("seg_start")).over(running).alias("s"),
+        F.sum("births").over(running).alias("s"),
         F.lead("seg_start").over(order).alias("next_start"),
         F.min("seg_start").over(Window.partitionBy("post_id")).alias("birth_day"),
     )
-    z = F.lit(initial).cast("long") + ceil_div(F.col("s"), F.col("n"))
+    # A post that is live when old items join it stays so for that day.
+    z = F.greatest(F.lit(initial).cast("long") + ceil_div(F.col("s"), F.col("n")), F.col("seg_start") + 1)
     act = act.withColumn(
         "fails_on",
         F.when(F.col("next_start").isNull() | (z <= F.col("next_start")), z),

@@ -49,7 +49,7 @@ def advance_post_days(
     in_range = (F.col("day") >= first) & (F.col("day") <= last)
     result = daystate.advance_posts(prev, feed.posts.where(in_range), feed.comments.where(in_range), first, last, k)
     _publish(result.ranking, _join_lines(result.report_lines), f"{target}/posts")
-    daystate.save_post_state(spark, result.state, result.new_posts, state_dir, last)
+    daystate.save_post_state(spark, result, state_dir, last)
 
 
 def seed_post_state(spark: SparkSession, folder: str, day: int, state_dir: str, target: str, k: int = 3) -> None:
