@@ -70,13 +70,13 @@ def day_of(ts: Column | str, origin: str = DEFAULT_ORIGIN) -> Column:
     return F.floor((us - F.lit(to_micros(origin))) / F.lit(MICROS_PER_DAY)).cast("long") + 1
 
 
-def format_instant(ts: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss.f`` in UTC, milliseconds without trailing zeros.
+def format_instant(ts: Column | str, zone: str = "UTC") -> Column:
+    """``yyyy-MM-dd HH:mm:ss.f`` in ``zone``, milliseconds without trailing zeros.
 
     At least one fractional digit is kept: ``.0``, ``.12``, ``.008``.
     """
     col = F.col(ts) if isinstance(ts, str) else ts
-    us = F.unix_micros(col)
+    us = F.unix_micros(F.from_utc_timestamp(col, zone))
     days = F.floor(us / F.lit(MICROS_PER_DAY))
     in_day = us - days * F.lit(MICROS_PER_DAY)
     secs = F.floor(in_day / F.lit(1_000_000)).cast("long")

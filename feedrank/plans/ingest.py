@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedrank.operators.dedup import earliest_rows
 from feedrank.schemas import FEED_TABLES, feed_schema
+from feedrank.session import cut_lineage
 from feedrank.sources import loglines
 from feedrank.sources.feed import load_feed, read_log_lines
 
@@ -88,7 +89,8 @@ def write_typed_tables(checked: DataFrame, target: str) -> None:
 def ingest_daily_logs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load raw lines into typed day-partitioned tables; report per file."""
     target = target or f"{output_root(spark)}/ingest"
-    checked = parsed_lines(spark, folder)
+    # Parsed once for the four tables, the quarantine and the report.
+    checked = cut_lineage(parsed_lines(spark, folder))
     write_typed_tables(checked, target)
     return loglines.file_report(checked)
 

@@ -83,13 +83,16 @@ class Threads:
 class DailyScores:
     """Lifetimes and totals of posts on the daily clock."""
 
-    def __init__(self, threads_: Threads, initial: int = 10) -> None:
+    def __init__(self, threads_: Threads, initial: int = 10, until: int | None = None) -> None:
         self.threads = threads_
         self.initial = initial
+        self.until = until
 
     @cached_property
     def last_day(self) -> int:
-        """The largest day of the post and comment logs."""
+        """The day ``until``, or else the largest of the post and comment logs."""
+        if self.until is not None:
+            return self.until
         feed = self.threads.feed
         row = feed.posts.select("day").unionByName(feed.comments.select("day")).agg(F.max("day")).first()
         return int(row[0]) if row and row[0] is not None else 0

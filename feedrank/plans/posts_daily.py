@@ -18,8 +18,9 @@ from feedrank.plans.model import DailyScores, Threads
 from feedrank.sources.feed import Feed, load_feed
 
 
-def daily_scores(feed: Feed) -> DailyScores:
-    return DailyScores(Threads(feed, "daily"))
+def daily_scores(feed: Feed, last_day: int | None = None) -> DailyScores:
+    """Scores up to ``last_day``, by default the last day of the logs."""
+    return DailyScores(Threads(feed, "daily"), until=last_day)
 
 
 def rank_posts(scores: DataFrame, k: int = 3) -> DataFrame:
@@ -35,9 +36,9 @@ def day_numbers(spark: SparkSession, first: int, last: int) -> DataFrame:
     return spark.range(first, last + 1).select(F.col("id").alias("day"))
 
 
-def top_posts_daily(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+def top_posts_daily(spark: SparkSession, folder: str, k: int = 3, last_day: int | None = None) -> DataFrame:
     """For every day, the ``k`` live posts with the highest total score."""
-    return rank_posts(daily_scores(load_feed(spark, folder)).scores(), k)
+    return rank_posts(daily_scores(load_feed(spark, folder), last_day).scores(), k)
 
 
 def post_scores_daily(spark: SparkSession, folder: str) -> DataFrame:
