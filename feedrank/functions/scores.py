@@ -49,3 +49,8 @@ def ceil_div(num: Column, den: Column) -> Column:
         .otherwise(q)
         .cast("long")
     )
+
+
+def first_close(us: Column, origin_us: int) -> Column:
+    """The first day ``t`` that closes (``origin + t * 24 h``) at or after ``us``."""
+    return ceil_div(us - F.lit(origin_us), F.lit(MICROS_PER_DAY))
