@@ -7,8 +7,9 @@ any order, so roots are resolved by pointer doubling: each round replaces an
 unresolved comment's pointer with its parent's pointer, which halves the
 remaining distance. A chain of depth ``L`` resolves in about ``log2(L)``
 jumps, each one shuffle join of the still-unresolved comments with their
-parents; the state is checkpointed after every jump, which cuts the lineage
-and makes the round's result survive the loss of an executor.
+parents; their new state is checkpointed after every jump, which cuts the
+lineage and makes the round's result survive the loss of an executor. Resolved
+comments stay where they were written and are only read by later rounds.
 
 Chains that end at an unknown id or at a comment without a parent are marked
 as such. Rows still unresolved when a round resolves nothing new lie on, or
@@ -92,27 +93,28 @@ def resolve_roots(
         .otherwise(F.lit(UNKNOWN_PARENT))
         .alias("status"),
     )
-    state = cut_lineage(init)
-    pending_count = state.where(F.col("status") == PENDING).count()
+    comments = cut_lineage(init)
+    waiting = F.col("status") == PENDING
+    settled, pending = comments.where(~waiting), comments.where(waiting)
+    pending_count = pending.count()
     rounds = 0
     while pending_count > 0:
         if rounds == max_rounds:
             raise RuntimeError(f"reply chains have not settled after {max_rounds} rounds")
         rounds += 1
-        state = cut_lineage(_jump(state, bool(carry)))
-        still = state.where(F.col("status") == PENDING).count()
+        stepped = cut_lineage(_jump(pending, settled.unionByName(pending), bool(carry)))
+        settled, pending = settled.unionByName(stepped.where(~waiting)), stepped.where(waiting)
+        still = pending.count()
         if still == pending_count:
             break
         pending_count = still
-    status = F.when(F.col("status") == PENDING, F.lit(CYCLE)).otherwise(F.col("status"))
     out = [F.col("carry").alias(carry)] if carry else []
-    return state.select("comment_id", "post_id", "depth", status.alias("status"), *out)
+    found = settled.unionByName(pending.withColumn("status", F.lit(CYCLE)))
+    return found.select("comment_id", "post_id", "depth", "status", *out)
 
 
-def _jump(state: DataFrame, carry: bool = False) -> DataFrame:
-    """One pointer jump: every pending comment takes over its parent's state."""
-    pending = state.where(F.col("status") == PENDING)
-    done = state.where(F.col("status") != PENDING)
+def _jump(pending: DataFrame, state: DataFrame, carry: bool = False) -> DataFrame:
+    """One pointer jump: every ``pending`` comment takes over its parent's ``state``."""
     parent = state.select(
         F.col("comment_id").alias("ptr"),
         F.col("ptr").alias("p_ptr"),
@@ -124,7 +126,7 @@ def _jump(state: DataFrame, carry: bool = False) -> DataFrame:
     )
     p_status = F.col("p_status")
     extra = [F.greatest("carry", F.coalesce("p_carry", F.col("carry"))).alias("carry")] if carry else []
-    stepped = pending.join(parent, "ptr", "left").select(
+    return pending.join(parent, "ptr", "left").select(
         *extra,
         "comment_id",
         F.when(p_status == PENDING, F.col("p_ptr")).alias("ptr"),
@@ -133,7 +135,6 @@ def _jump(state: DataFrame, carry: bool = False) -> DataFrame:
         F.when(p_status == ROOTED, F.col("hops") + F.col("p_depth")).alias("depth"),
         F.when(p_status.isNull(), F.lit(UNKNOWN_PARENT)).otherwise(p_status).alias("status"),
     )
-    return done.unionByName(stepped)
 
 
 def thread_roots(comments: DataFrame, posts: DataFrame) -> DataFrame:
