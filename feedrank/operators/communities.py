@@ -6,9 +6,11 @@ who did not like the comment are not connected, so the graph of each
 comment is induced on its own likers.
 
 The induced friendships are found by joining likes to friendships on one
-end and keeping the pairs whose other end liked the same comment. This
-costs the sum of the likers' degrees; a comment's likers are never paired
-up with each other, which would be quadratic for a viral comment.
+end and keeping the pairs whose other end liked the same comment. Each
+friendship is looked up from the end with fewer likes: users with very many
+friends and likes would otherwise bring the product of both. A comment's
+likers are never paired up with each other, which would be quadratic for a
+viral comment.
 """
 
 from __future__ import annotations
@@ -19,6 +21,19 @@ from pyspark.sql import functions as F
 from feedrank.operators.components import connected_components
 
 
+def from_quieter_end(edges: DataFrame, likers: DataFrame) -> DataFrame:
+    """``edges`` with their ends as ``near`` and ``far``; ``near`` likes less.
+
+    Friendships with an end that is no liker at all are left out.
+    """
+    likes = likers.groupBy("user_id").agg(F.count(F.lit(1)).alias("_likes"))
+    for end in ("src", "dst"):
+        edges = edges.join(likes.select(F.col("user_id").alias(end), F.col("_likes").alias(f"_{end}")), end)
+    quiet = F.col("_src") <= F.col("_dst")
+    near, far = F.when(quiet, F.col("src")).otherwise(F.col("dst")), F.when(quiet, F.col("dst")).otherwise(F.col("src"))
+    return edges.select("*", near.alias("near"), far.alias("far")).drop("_src", "_dst")
+
+
 def liker_edges(
     likers: DataFrame,
     edges: DataFrame,
@@ -33,13 +48,14 @@ def liker_edges(
     optionally, ``since``. With both, a friendship belongs to a graph only
     when ``since <= limit``. Returns ``keys, src, dst``.
     """
-    cond = likers.user_id == edges.src
+    edges = from_quieter_end(edges, likers)
+    cond = likers.user_id == edges.near
     if limit and since:
         cond = cond & (edges[since] <= likers[limit])
-    one_end = likers.join(edges, cond).select(*keys, "src", "dst")
-    other_end = likers.select(*keys, F.col("user_id").alias("dst"))
-    both_ends = one_end.join(other_end, keys + ["dst"], "left_semi")
-    return both_ends.select(*keys, "src", "dst").distinct()
+    one_end = likers.join(edges, cond).select(*keys, "near", "far")
+    other_end = likers.select(*keys, F.col("user_id").alias("far"))
+    both_ends = one_end.join(other_end, keys + ["far"], "left_semi")
+    return both_ends.select(*keys, F.least("near", "far").alias("src"), F.greatest("near", "far").alias("dst")).distinct()
 
 
 def timed_liker_edges(likers: DataFrame, edges: DataFrame) -> DataFrame:
@@ -51,12 +67,13 @@ def timed_liker_edges(likers: DataFrame, edges: DataFrame) -> DataFrame:
     instants are nested, so this join runs once per comment rather than
     once per instant.
     """
-    one_end = likers.join(edges, likers.user_id == edges.src).select(
-        "comment_id", "src", "dst", F.col("liked_at").alias("_a"), "since"
+    edges = from_quieter_end(edges, likers)
+    one_end = likers.join(edges, likers.user_id == edges.near).select(
+        "comment_id", "src", "dst", "far", F.greatest("liked_at", "since").alias("_a")
     )
-    other = likers.select("comment_id", F.col("user_id").alias("dst"), F.col("liked_at").alias("_b"))
-    return one_end.join(other, ["comment_id", "dst"]).select(
-        "comment_id", "src", "dst", F.greatest("_a", "_b", "since").alias("valid_from")
+    other = likers.select("comment_id", F.col("user_id").alias("far"), F.col("liked_at").alias("_b"))
+    return one_end.join(other, ["comment_id", "far"]).select(
+        "comment_id", "src", "dst", F.greatest("_a", "_b").alias("valid_from")
     )
 
 

@@ -9,6 +9,7 @@ import brute
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedrank.operators import communities as com
 from feedrank.operators.components import connected_components
 from feedrank.plans import communities_daily as cd
 from feedrank.plans import communities_event as ce
@@ -150,3 +151,14 @@ def test_community_ranking_changes_follow_lists(spark, tiny):
         prev = lists[d][0]
     got = [(r.day, r.comment_ids, r.range_sizes) for r in cd.community_ranking_changes(spark, tiny).orderBy("day").collect()]
     assert got == expected
+
+
+def test_friendships_of_busy_users_are_looked_up_from_the_quieter_end(spark):
+    # Made-up likes: user 1 likes everything and is everyone's friend.
+    likers = [(1, c, 1) for c in range(100)] + [(1, u, u) for u in range(2, 50)]
+    likers = spark.createDataFrame(likers, "day long, comment_id long, user_id long")
+    edges = spark.createDataFrame([(1, u) for u in range(2, 60)], "src long, dst long")
+    near = com.from_quieter_end(edges, likers)
+    assert near.join(likers, near.near == likers.user_id).count() == 48
+    found = com.liker_edges(likers, edges, ["day", "comment_id"]).collect()
+    assert sorted(tuple(r) for r in found) == [(1, u, 1, u) for u in range(2, 50)]
