@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedrank.operators.communities import group_sizes
+from feedrank.operators.communities import group_sizes, timed_liker_edges
 from feedrank.operators.components import connected_components
 from feedrank.session import cut_lineage
 
@@ -121,3 +121,31 @@ def range_steps(comments: DataFrame, likers: DataFrame, edges: DataFrame, most:
     steps = comments.select("comment_id", "at", F.lit(0).cast("long").alias("range_size"))
     steps = steps.unionByName(first_likes.select("comment_id", "at", size.alias("range_size"))).unionByName(grown)
     return steps.groupBy("comment_id", "at").agg(F.max("range_size").alias("range_size"))
+
+
+def range_intervals(comments: DataFrame, likes: DataFrame, friends: DataFrame) -> DataFrame:
+    """``comment_id, start, end, range_size``: a comment's range from ``start``
+    to before ``end``, for all the time that it counts.
+
+    ``comments`` has ``comment_id, start, end``, ``likes`` has ``comment_id,
+    user_id, at`` and ``friends`` has ``src, dst, since``, all in micros.
+    """
+    comments = cut_lineage(comments)
+    # Likes that come after a comment's end never count, so they leave first.
+    likers = likes.join(comments, "comment_id").where(F.col("at") < F.col("end")).groupBy("comment_id", "user_id").agg(
+        F.min(F.greatest("at", "start")).alias("liked_at")
+    )
+    likers = cut_lineage(likers)
+    edges = timed_liker_edges(likers, friends).withColumnRenamed("valid_from", "at").join(comments, "comment_id")
+    edges = edges.where(F.col("at") < F.col("end")).select("comment_id", "src", "dst", "at")
+    steps = range_steps(
+        comments.select("comment_id", F.col("start").alias("at")),
+        likers.select("comment_id", "user_id", F.col("liked_at").alias("at")),
+        edges,
+    )
+    following = F.lead("at").over(Window.partitionBy("comment_id").orderBy("at"))
+    return (
+        steps.withColumn("next", following)
+        .join(comments.select("comment_id", "end"), "comment_id")
+        .select("comment_id", F.col("at").alias("start"), F.coalesce("next", "end").alias("end"), "range_size")
+    )

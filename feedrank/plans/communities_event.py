@@ -17,7 +17,9 @@ from feedrank.functions.instants import DEFAULT_ORIGIN, MICROS_PER_DAY, duration
 from feedrank.functions.scores import ceil_div
 from feedrank.operators import communities as com
 from feedrank.operators import dedup
+from feedrank.operators.range_steps import range_intervals
 from feedrank.operators.ranking import top_k_per_group
+from feedrank.session import cut_lineage
 from feedrank.sources.feed import Feed, load_feed
 
 DEFAULT_AS_OF = "2025-04-02 00:00:00"
@@ -71,44 +73,40 @@ class WindowCommunities:
         )
 
     @cached_property
-    def likers(self) -> DataFrame:
-        """``t, comment_id, user_id, at``: users who liked a candidate by ``at``."""
-        first_likes = dedup.clean_likes(self.feed.likes).select("comment_id", "user_id", "first_ts")
-        return (
-            self.candidates.join(first_likes, "comment_id")
-            .where(F.col("first_ts") <= F.col("at"))
-            .select("t", "comment_id", "user_id", "at")
-        )
+    def likes(self) -> DataFrame:
+        """``comment_id, user_id, at``: first likes (micros) of the candidates."""
+        likes = self.feed.likes.join(self.candidates.select("comment_id").distinct(), "comment_id", "left_semi")
+        return likes.groupBy("comment_id", "user_id").agg(F.unix_micros(F.min("ts")).alias("at"))
 
     @cached_property
-    def sub_edges(self) -> DataFrame:
-        """``t, comment_id, src, dst``: friendships among likers at ``t``."""
-        first_likes = dedup.clean_likes(self.feed.likes).join(
-            self.candidates.select("comment_id").distinct(), "comment_id", "left_semi"
-        )
-        likers = first_likes.select("comment_id", "user_id", F.col("first_ts").alias("liked_at"))
-        edges = dedup.undirected_edges(self.feed.friendships).select(
-            "src", "dst", F.col("first_ts").alias("since")
-        )
-        timed = com.timed_liker_edges(likers, edges)
-        return (
-            timed.join(self.candidates, "comment_id")
-            .where(F.col("valid_from") <= F.col("at"))
-            .select(*KEYS, "src", "dst")
-        )
+    def friends(self) -> DataFrame:
+        edges = dedup.undirected_edges(self.feed.friendships)
+        return edges.select("src", "dst", F.unix_micros("first_ts").alias("since"))
 
     @cached_property
-    def components(self) -> DataFrame:
-        return com.liker_components(self.likers, self.sub_edges, KEYS)
+    def sub_edges(self) -> DataFrame:
+        """``comment_id, src, dst, valid_from``: friendships among likers."""
+        return com.timed_liker_edges(self.likes.withColumnRenamed("at", "liked_at"), self.friends)
 
     @cached_property
     def ranges(self) -> DataFrame:
-        """``t, comment_id, likers, range_size`` of every candidate."""
-        counts = self.likers.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
-        return (
-            com.ranges(self.candidates, self.components, KEYS)
-            .join(counts, KEYS, "left")
-            .select(*KEYS, F.coalesce("_n", F.lit(0)).cast("long").alias("likers"), "range_size")
+        """``t, comment_id, likers, range_size`` of every candidate.
+
+        A comment's graphs at growing instants are nested, so its range is
+        followed once through time and read at each instant.
+        """
+        at = F.unix_micros("at")
+        candidates = cut_lineage(self.candidates.withColumn("at", at))
+        counted = candidates.groupBy("comment_id").agg(F.min("at").alias("start"), (F.max("at") + 1).alias("end"))
+        likes = cut_lineage(self.likes)
+        steps = range_intervals(counted, likes, self.friends)
+        sizes = candidates.join(steps, "comment_id").where((F.col("at") >= F.col("start")) & (F.col("at") < F.col("end")))
+        # Likes are counted by the first instant that sees them, then added up.
+        first_seen = F.greatest(ceil_div(F.col("at") - F.lit(self.origin_us), F.lit(self.step_us)), F.lit(self.first))
+        new = likes.groupBy("comment_id", first_seen.alias("seen")).agg(F.count(F.lit(1)).alias("n"))
+        counts = candidates.join(new, "comment_id").where(F.col("seen") <= F.col("t")).groupBy(*KEYS).agg(F.sum("n").alias("_n"))
+        return sizes.select(*KEYS, "range_size").join(counts, KEYS, "left").select(
+            *KEYS, F.coalesce("_n", F.lit(0)).cast("long").alias("likers"), "range_size"
         )
 
     def top(self, k: int = 5) -> DataFrame:

@@ -8,16 +8,14 @@ ranked like those of posts (:mod:`feedrank.plans.change_feed`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.functions.instants import duration_micros
-from feedrank.operators.communities import timed_liker_edges
+from feedrank.operators import range_steps
 from feedrank.operators.dedup import undirected_edges
-from feedrank.operators.range_steps import range_steps
 from feedrank.plans.change_feed import ranking_changes
 from feedrank.plans.communities_event import DEFAULT_WINDOW
-from feedrank.session import cut_lineage
 from feedrank.sources.feed import Feed, load_feed
 
 
@@ -25,27 +23,10 @@ def range_intervals(feed: Feed, window: str = DEFAULT_WINDOW) -> DataFrame:
     """``comment_id, start, end, range_size``: a comment's range from ``start``
     to before ``end`` (micros), for all the time that it is in the window."""
     comments = feed.comments.groupBy("comment_id").agg(F.unix_micros(F.min("ts")).alias("start"))
-    comments = cut_lineage(comments.withColumn("end", F.col("start") + F.lit(duration_micros(window) + 1)))
-    # Likes that come after the window never count, so they leave first.
-    likes = feed.likes.select("comment_id", "user_id", F.unix_micros("ts").alias("at")).join(comments, "comment_id")
-    likers = likes.where(F.col("at") < F.col("end")).groupBy("comment_id", "user_id").agg(
-        F.min(F.greatest("at", "start")).alias("liked_at")
-    )
-    likers = cut_lineage(likers)
+    comments = comments.withColumn("end", F.col("start") + F.lit(duration_micros(window) + 1))
+    likes = feed.likes.select("comment_id", "user_id", F.unix_micros("ts").alias("at"))
     friends = undirected_edges(feed.friendships).select("src", "dst", F.unix_micros("first_ts").alias("since"))
-    edges = timed_liker_edges(likers, friends).withColumnRenamed("valid_from", "at").join(comments, "comment_id")
-    edges = edges.where(F.col("at") < F.col("end")).select("comment_id", "src", "dst", "at")
-    steps = range_steps(
-        comments.select("comment_id", F.col("start").alias("at")),
-        likers.select("comment_id", "user_id", F.col("liked_at").alias("at")),
-        edges,
-    )
-    following = F.lead("at").over(Window.partitionBy("comment_id").orderBy("at"))
-    return (
-        steps.withColumn("next", following)
-        .join(comments.select("comment_id", "end"), "comment_id")
-        .select("comment_id", F.col("at").alias("start"), F.coalesce("next", "end").alias("end"), "range_size")
-    )
+    return range_steps.range_intervals(comments, likes, friends)
 
 
 def top_communities_change_feed(
