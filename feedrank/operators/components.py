@@ -1,22 +1,32 @@
 """Connected components of many small graphs at once.
 
 Each graph is named by its key columns (for example a day and a comment),
-so the components of every comment's liker graph come out of one job. The
-algorithm is the alternating large-star / small-star contraction of Kiveris
-et al. ("Connected Components in MapReduce and Beyond", SoCC 2014). Every
-round is a pair of grouped minimums and joins keyed by graph and node, never
-by graph alone, so a graph with millions of nodes spreads over all tasks.
-It converges in O(log^2 n) rounds even on long paths, when every graph has
-become a set of stars centred on their smallest node.
+so the components of every comment's liker graph come out of one job. Most
+graphs are small: their edges meet in one task, which joins groups as it reads.
+
+Graphs with more than ``GRAPH_EDGES`` edges are never gathered. They go through
+the alternating large-star / small-star contraction of Kiveris et al.
+("Connected Components in MapReduce and Beyond", SoCC 2014). Every round is a
+pair of grouped minimums and joins keyed by graph and node, so a graph with
+millions of nodes spreads over all tasks. It converges in O(log^2 n) rounds
+even on long paths, when every graph has become a set of stars centred on
+their smallest node.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedrank.session import cut_lineage
 
+#: Edges of the largest graph that one task joins.
+GRAPH_EDGES = 250_000
+
 
 def _normalise(edges: DataFrame, keys: list[str], a: str, b: str) -> DataFrame:
     """Edges as ``u > v`` pairs, self-loops and repeats removed."""
@@ -64,6 +74,53 @@ def _is_star_forest(edges: DataFrame, keys: list[str]) -> bool:
     return many_parents.unionByName(parents_with_parent).limit(1).count() == 0
 
 
+def _join_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label the nodes of whole graphs, whose edges arrive one graph after another.
+
+    The last two columns are the ends of an edge, those before them name its
+    graph. In their place come each node and the smallest node of its group.
+    """
+    current: tuple | None = None
+    above: dict[int, int] = {}
+
+    def smallest(node: int) -> int:
+        above.setdefault(node, node)
+        while above[node] != node:
+            above[node] = above[above[node]]
+            node = above[node]
+        return node
+
+    def labels() -> list[tuple]:
+        return [(*current, node, smallest(node)) for node in above]
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+    for batch in batches:
+        schema, found = batch.schema, []
+        for *graph, u, v in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if tuple(graph) != current:
+                found += labels()
+                current = tuple(graph)
+                above.clear()
+            u, v = smallest(u), smallest(v)
+            above[max(u, v)] = min(u, v)
+        yield as_batch(found)
+    if above:
+        yield as_batch(labels())
+
+
+def _star_labels(edges: DataFrame, keys: list[str], max_rounds: int) -> DataFrame:
+    """``keys, u, v``: every node but the smallest of its component, and that one."""
+    current = edges
+    for _ in range(max_rounds):
+        current = cut_lineage(_small_star(_large_star(current, keys), keys))
+        if _is_star_forest(current, keys):
+            return current
+    raise RuntimeError(f"components have not settled after {max_rounds} rounds")
+
+
 def connected_components(
     vertices: DataFrame,
     edges: DataFrame,
@@ -72,22 +129,26 @@ def connected_components(
     src: str = "src",
     dst: str = "dst",
     max_rounds: int = 200,
+    most: int = GRAPH_EDGES,
 ) -> DataFrame:
     """Label every vertex with the smallest node of its component.
 
     ``vertices`` has ``keys`` and ``node``; ``edges`` has ``keys``, ``src``
     and ``dst`` with both ends among the vertices of the same graph. A vertex
-    without edges is a component of its own. Returns ``keys, node,
-    component``.
+    without edges is a component of its own. Graphs of more than ``most`` edges
+    are spread over all tasks. Returns ``keys, node, component``.
     """
-    current = cut_lineage(_normalise(edges, keys, src, dst))
-    for _ in range(max_rounds):
-        current = cut_lineage(_small_star(_large_star(current, keys), keys))
-        if _is_star_forest(current, keys):
-            break
-    else:
-        raise RuntimeError(f"components have not settled after {max_rounds} rounds")
-    labels = current.select(*keys, F.col("u").alias(node), F.col("v").alias("_label"))
+    links = cut_lineage(_normalise(edges, keys, src, dst))
+    crowded = cut_lineage(links.groupBy(*keys).count().where(F.col("count") > most).select(*keys))
+    small, large = links, None
+    if not crowded.isEmpty():
+        small = links.join(crowded, keys, "left_anti")
+        large = _star_labels(cut_lineage(links.join(crowded, keys, "left_semi")), keys, max_rounds)
+    small = small.repartition(*keys).sortWithinPartitions(*keys)
+    labels = small.mapInArrow(_join_groups, StructType([links.schema[c] for c in [*keys, "u", "v"]]))
+    if large is not None:
+        labels = labels.unionByName(large)
+    labels = labels.select(*keys, F.col("u").alias(node), F.col("v").alias("_label"))
     return (
         vertices.select(*keys, node)
         .distinct()

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedrank.llm.storage import written
 from feedrank.operators import communities as com
 from feedrank.operators import dedup
 from feedrank.operators.ranking import list_changes, ranked_lists, top_k_per_group
@@ -24,7 +25,11 @@ KEYS = ["day", "comment_id"]
 
 
 class DailyCommunities:
-    """Candidates, liker graphs, groups and ranges of every day."""
+    """Candidates, liker graphs, groups and ranges of every day.
+
+    Likers, their friendships and groups are stored once, since each of them
+    is read by several later steps.
+    """
 
     def __init__(self, feed: Feed) -> None:
         self.feed = feed
@@ -38,7 +43,7 @@ class DailyCommunities:
     def likers(self) -> DataFrame:
         """``day, comment_id, user_id``: that day's distinct likers of candidates."""
         likes = self.feed.likes.select("day", "comment_id", "user_id").distinct()
-        return likes.join(self.candidates, KEYS, "left_semi")
+        return written(likes.join(self.candidates, KEYS, "left_semi"), "likers")
 
     @cached_property
     def edges(self) -> DataFrame:
@@ -47,11 +52,12 @@ class DailyCommunities:
     @cached_property
     def sub_edges(self) -> DataFrame:
         """``day, comment_id, src, dst``: friendships among a comment's likers."""
-        return com.liker_edges(self.likers, self.edges, KEYS, limit="day", since="first_day")
+        edges = com.liker_edges(self.likers, self.edges, KEYS, limit="day", since="first_day")
+        return written(edges, "liker-edges")
 
     @cached_property
     def components(self) -> DataFrame:
-        return com.liker_components(self.likers, self.sub_edges, KEYS)
+        return written(com.liker_components(self.likers, self.sub_edges, KEYS), "liker-groups")
 
     @cached_property
     def ranges(self) -> DataFrame:

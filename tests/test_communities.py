@@ -120,6 +120,25 @@ def test_components_match_search(spark, pairs):
     assert components_of(spark, nodes, pairs) == brute.components(set(nodes), set(pairs))
 
 
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(1, 15), st.integers(1, 15)), max_size=40))
+def test_crowded_graphs_get_the_groups_of_small_ones(spark, rows):
+    vertices = spark.createDataFrame([(g, n) for g in range(1, 4) for n in range(1, 16)], "g long, user_id long")
+    edges = spark.createDataFrame(rows, "g long, src long, dst long")
+    spread = {tuple(r) for r in connected_components(vertices, edges, ["g"], most=10).collect()}
+    expected = {
+        (g, n, c)
+        for g in range(1, 4)
+        for n, c in brute.components(set(range(1, 16)), {(a, b) for h, a, b in rows if h == g and a != b}).items()
+    }
+    assert spread == expected
+
+
+def test_liker_graphs_are_stored_once_for_all_later_steps(spark):
+    dc = cd.DailyCommunities(sample_feed(spark))
+    assert dc.likers.inputFiles() and dc.sub_edges.inputFiles() and dc.components.inputFiles()
+
+
 def test_community_members_are_the_largest_group(spark, tiny):
     members = {}
     for r in cd.community_members(spark, tiny).collect():
