@@ -19,6 +19,7 @@ from feedrank.operators import communities as com
 from feedrank.operators import dedup
 from feedrank.operators.ranking import list_changes, ranked_lists, top_k_per_group
 from feedrank.plans.posts_daily import day_numbers
+from feedrank.session import cut_lineage
 from feedrank.sources.feed import Feed, load_feed
 
 KEYS = ["day", "comment_id"]
@@ -130,8 +131,10 @@ def community_details(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
 
 def winner_details(dc: DailyCommunities, top: DataFrame) -> DataFrame:
     """Join comment rows, groups and edges to ranked winners."""
+    top = cut_lineage(top)
     winners = top.select(*KEYS)
-    rows = dedup.clean_comments(dc.feed.comments).drop("day")
+    # Texts are read for the few winners only.
+    rows = dedup.clean_comments(dc.feed.comments.join(top.select("comment_id"), "comment_id", "left_semi")).drop("day")
     groups = dc.groups(winners).groupBy(*KEYS).agg(
         F.array_sort(F.collect_list(F.struct("grp", "members"))).alias("_g")
     )
@@ -165,7 +168,7 @@ def winner_details(dc: DailyCommunities, top: DataFrame) -> DataFrame:
 def community_members(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Members of the largest friend group behind each daily winner."""
     dc = DailyCommunities(load_feed(spark, folder))
-    top = dc.top(k).where(F.col("range_size") > 0)
+    top = cut_lineage(dc.top(k).where(F.col("range_size") > 0))
     comps = dc.components.join(top.select(*KEYS), KEYS, "left_semi")
     largest = com.largest_groups(comps, KEYS)
     return (

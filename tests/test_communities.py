@@ -181,3 +181,11 @@ def test_friendships_of_busy_users_are_looked_up_from_the_quieter_end(spark):
     assert near.join(likers, near.near == likers.user_id).count() == 48
     found = com.liker_edges(likers, edges, ["day", "comment_id"]).collect()
     assert sorted(tuple(r) for r in found) == [(1, u, 1, u) for u in range(2, 50)]
+
+
+def test_details_read_the_texts_of_winners_only(spark, monkeypatch):
+    read, clean = [], cd.dedup.clean_comments
+    monkeypatch.setattr(cd.dedup, "clean_comments", lambda rows: read.append(rows.count()) or clean(rows))
+    dc = cd.DailyCommunities(sample_feed(spark))
+    assert [r.comment for r in cd.winner_details(dc, dc.top(1)).collect()] == ["c"]
+    assert read == [1]
