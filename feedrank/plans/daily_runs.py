@@ -16,10 +16,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.plans.communities_daily import DailyCommunities
+from feedrank.plans.communities_daily import DailyCommunities, winner_details
 from feedrank.plans.ingest import output_root
 from feedrank.plans.posts_daily import daily_scores, rank_posts
-from feedrank.plans.reports import _join_lines, community_reports, post_reports, write_reports
+from feedrank.plans.reports import _join_lines, community_report_lines, post_reports, write_reports
+from feedrank.session import cut_lineage
 from feedrank.sources.feed import Feed, load_feed
 from feedrank.streaming import daystate
 
@@ -87,8 +88,6 @@ def advance_community_days(
     spark: SparkSession, feed: Feed, first: int, last: int, state_dir: str, target: str, k: int = 5
 ) -> None:
     """Rank days ``first..last`` on the graph saved for ``first - 1``."""
-    from feedrank.plans.reports import community_report_lines
-
     prev = daystate.load_community_state(spark, state_dir, first - 1)
     in_range = (F.col("day") >= first) & (F.col("day") <= last)
     result = daystate.advance_communities(
@@ -147,9 +146,11 @@ def backfill_rankings(
     target = target or f"{output_root(spark)}/backfill/{uuid.uuid4().hex}"
     in_range = (F.col("day") >= first) & (F.col("day") <= last)
     posts = rank_posts(daily_scores(upto).scores()).where(in_range)
-    communities = DailyCommunities(upto).top(5).where(in_range)
+    graphs = DailyCommunities(upto)
+    communities = cut_lineage(graphs.top(5).where(in_range))
+    reports = _join_lines(community_report_lines(winner_details(graphs, communities)))
     _publish(posts, post_reports(spark, folder, feed=upto).where(in_range), f"{target}/posts")
-    _publish(communities, community_reports(spark, folder, feed=upto).where(in_range), f"{target}/communities")
+    _publish(communities, reports, f"{target}/communities")
     p = spark.read.parquet(f"{target}/posts/rankings").where(in_range).select(
         F.lit("posts").alias("ranking"), F.col("day").cast("long"), "rank",
         F.col("post_id").alias("id"), F.col("score"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from feedrank.plans import communities_daily, daily_runs, posts_daily
+from feedrank.plans.communities_daily import DailyCommunities
 from feedrank.sources.feed import Feed, load_feed
 
 
@@ -41,3 +42,10 @@ def test_missing_state_fails(spark, tiny, scratch_dir):
     except FileNotFoundError:
         return
     raise AssertionError("a day after the first needs the previous day's state")
+
+
+def test_backfill_builds_the_liker_graphs_once(spark, tiny, monkeypatch):
+    built, init = [], DailyCommunities.__init__
+    monkeypatch.setattr(DailyCommunities, "__init__", lambda self, feed: built.append(1) or init(self, feed))
+    assert daily_runs.backfill_rankings(spark, tiny, 59, 60).count() > 0
+    assert len(built) == 1
