@@ -14,6 +14,7 @@ from feedrank.operators.components import connected_components
 from feedrank.plans import communities_daily as cd
 from feedrank.plans import communities_event as ce
 from feedrank.sources.feed import Feed
+from feedrank.streaming import daystate
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 1, 1, 12)
@@ -189,3 +190,13 @@ def test_details_read_the_texts_of_winners_only(spark, monkeypatch):
     dc = cd.DailyCommunities(sample_feed(spark))
     assert [r.comment for r in cd.winner_details(dc, dc.top(1)).collect()] == ["c"]
     assert read == [1]
+
+
+def test_day_runs_read_the_texts_of_winners_only(spark, monkeypatch):
+    read, clean = [], daystate.dedup.clean_comments
+    monkeypatch.setattr(daystate.dedup, "clean_comments", lambda rows: read.append(rows.count()) or clean(rows))
+    feed = sample_feed(spark)
+    state = daystate.load_community_state(spark, "", 0)
+    days = daystate.advance_communities(state, feed.comments, feed.likes, feed.friendships, 1, 1, k=1)
+    assert [(r.comment_id, r.comment) for r in days.details.collect()] == [(10001, "c")]
+    assert read == [1]
