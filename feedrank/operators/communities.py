@@ -61,19 +61,24 @@ def liker_edges(
 def timed_liker_edges(likers: DataFrame, edges: DataFrame) -> DataFrame:
     """Friendships among a comment's likers with the instant they all hold.
 
-    ``likers`` has ``comment_id, user_id, liked_at``; ``edges`` has ``src,
+    ``likers`` has ``comment_id, user_id, liked_at`` and optionally ``end``,
+    the instant from which the comment no longer counts; ``edges`` has ``src,
     dst, since``. Returns ``comment_id, src, dst, valid_from``: the latest
-    of the two likes and the friendship. Graphs of one comment at growing
-    instants are nested, so this join runs once per comment rather than
-    once per instant.
+    of the two likes and the friendship. Friendships since ``end`` or later are
+    left out. Graphs of one comment at growing instants are nested, so this
+    join runs once per comment rather than once per instant.
     """
     edges = from_quieter_end(edges, likers)
-    one_end = likers.join(edges, likers.user_id == edges.near).select(
-        "comment_id", "src", "dst", "far", F.greatest("liked_at", "since").alias("_a")
-    )
+    cond = likers.user_id == edges.near
+    if "end" in likers.columns:
+        cond = cond & (edges.since < likers.end)
+    one_end = likers.join(edges, cond).select("comment_id", "near", "far", F.greatest("liked_at", "since").alias("_a"))
     other = likers.select("comment_id", F.col("user_id").alias("far"), F.col("liked_at").alias("_b"))
     return one_end.join(other, ["comment_id", "far"]).select(
-        "comment_id", "src", "dst", F.greatest("_a", "_b").alias("valid_from")
+        "comment_id",
+        F.least("near", "far").alias("src"),
+        F.greatest("near", "far").alias("dst"),
+        F.greatest("_a", "_b").alias("valid_from"),
     )
 
 

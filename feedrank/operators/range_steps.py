@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedrank.llm.storage import written
 from feedrank.operators.communities import group_sizes, timed_liker_edges
 from feedrank.operators.components import connected_components
 from feedrank.session import cut_lineage
@@ -100,7 +101,7 @@ def range_steps(comments: DataFrame, likers: DataFrame, edges: DataFrame, most:
     each from the instant at which both likes and the friendship exist. Every
     comment starts with a row, of range 0 if nobody likes it by then.
     """
-    sliced = cut_lineage(time_slices(edges, most))
+    sliced = written(time_slices(edges, most), "slices")
     size = F.lit(1).cast("long")
     replayed = sliced.select(*KEYS, "at", F.col("src").alias("a"), F.col("dst").alias("b"))
     if sliced.where("slice > 0").isEmpty():
@@ -133,11 +134,11 @@ def range_intervals(comments: DataFrame, likes: DataFrame, friends: DataFrame) -
     comments = cut_lineage(comments)
     # Likes that come after a comment's end never count, so they leave first.
     likers = likes.join(comments, "comment_id").where(F.col("at") < F.col("end")).groupBy("comment_id", "user_id").agg(
-        F.min(F.greatest("at", "start")).alias("liked_at")
+        F.min(F.greatest("at", "start")).alias("liked_at"), F.max("end").alias("end")
     )
-    likers = cut_lineage(likers)
-    edges = timed_liker_edges(likers, friends).withColumnRenamed("valid_from", "at").join(comments, "comment_id")
-    edges = edges.where(F.col("at") < F.col("end")).select("comment_id", "src", "dst", "at")
+    likers = written(likers, "likers")
+    # Stored, as its slices are counted before they are read.
+    edges = written(timed_liker_edges(likers, friends).withColumnRenamed("valid_from", "at"), "liker-edges")
     steps = range_steps(
         comments.select("comment_id", F.col("start").alias("at")),
         likers.select("comment_id", "user_id", F.col("liked_at").alias("at")),

@@ -200,3 +200,11 @@ def test_day_runs_read_the_texts_of_winners_only(spark, monkeypatch):
     days = daystate.advance_communities(state, feed.comments, feed.likes, feed.friendships, 1, 1, k=1)
     assert [(r.comment_id, r.comment) for r in days.details.collect()] == [(10001, "c")]
     assert read == [1]
+
+
+def test_friendships_made_after_a_comments_end_are_left_out(spark):
+    likers = spark.createDataFrame(
+        [(7, u, 10, 20) for u in (1, 2, 3)], "comment_id long, user_id long, liked_at long, end long"
+    )
+    edges = spark.createDataFrame([(1, 2, 15), (2, 3, 20)], "src long, dst long, since long")
+    assert [tuple(r) for r in com.timed_liker_edges(likers, edges).collect()] == [(7, 1, 2, 15)]
