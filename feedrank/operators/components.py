@@ -121,6 +121,19 @@ def _star_labels(edges: DataFrame, keys: list[str], max_rounds: int) -> DataFram
     raise RuntimeError(f"components have not settled after {max_rounds} rounds")
 
 
+def _labels_by_size(links: DataFrame, keys: list[str], most: int, max_rounds: int) -> DataFrame:
+    """``keys, u, v``: nodes with their smallest; only crowded graphs take rounds."""
+    crowded = cut_lineage(links.groupBy(*keys).count().where(F.col("count") > most).select(*keys))
+    some = not crowded.isEmpty()
+    small = links.join(crowded, keys, "left_anti") if some else links
+    small = small.repartition(*keys).sortWithinPartitions(*keys)
+    labels = small.mapInArrow(_join_groups, StructType([links.schema[c] for c in [*keys, "u", "v"]]))
+    if not some:
+        return labels
+    large = cut_lineage(links.join(crowded, keys, "left_semi"))
+    return labels.unionByName(_star_labels(large, keys, max_rounds))
+
+
 def connected_components(
     vertices: DataFrame,
     edges: DataFrame,
@@ -136,18 +149,14 @@ def connected_components(
     ``vertices`` has ``keys`` and ``node``; ``edges`` has ``keys``, ``src``
     and ``dst`` with both ends among the vertices of the same graph. A vertex
     without edges is a component of its own. Graphs of more than ``most`` edges
-    are spread over all tasks. Returns ``keys, node, component``.
+    are spread over all tasks, as is the one graph that has no ``keys``. Returns
+    ``keys, node, component``.
     """
     links = cut_lineage(_normalise(edges, keys, src, dst))
-    crowded = cut_lineage(links.groupBy(*keys).count().where(F.col("count") > most).select(*keys))
-    small, large = links, None
-    if not crowded.isEmpty():
-        small = links.join(crowded, keys, "left_anti")
-        large = _star_labels(cut_lineage(links.join(crowded, keys, "left_semi")), keys, max_rounds)
-    small = small.repartition(*keys).sortWithinPartitions(*keys)
-    labels = small.mapInArrow(_join_groups, StructType([links.schema[c] for c in [*keys, "u", "v"]]))
-    if large is not None:
-        labels = labels.unionByName(large)
+    if keys:
+        labels = _labels_by_size(links, keys, most, max_rounds)
+    else:
+        labels = _star_labels(links, keys, max_rounds)
     labels = labels.select(*keys, F.col("u").alias(node), F.col("v").alias("_label"))
     return (
         vertices.select(*keys, node)
