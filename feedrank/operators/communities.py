@@ -11,6 +11,10 @@ friendship is looked up from the end with fewer likes: users with very many
 friends and likes would otherwise bring the product of both. A comment's
 likers are never paired up with each other, which would be quadratic for a
 viral comment.
+
+Most friends of a liker did not like the comment. Each comment therefore has 64
+marks, one of them set by each liker, and a friend whose mark is not set is left
+out at once. Only the others are looked up among the likers.
 """
 
 from __future__ import annotations
@@ -34,6 +38,32 @@ def from_quieter_end(edges: DataFrame, likers: DataFrame) -> DataFrame:
     return edges.select("*", near.alias("near"), far.alias("far")).drop("_src", "_dst")
 
 
+def _mark(user: Column | str) -> Column:
+    """The one of 64 marks that a user sets on the comments they like."""
+    return F.pmod(F.xxhash64(user), F.lit(64)).cast("int")
+
+
+def with_marks(likers: DataFrame, keys: list[str]) -> DataFrame:
+    """``likers`` with the ``marks`` of all likers of the same graph.
+
+    A lone liker has no friends in the graph and is left out.
+    """
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), _mark("user_id"))
+    marks = likers.groupBy(*keys).agg(F.bit_or(mark).alias("marks"), F.count(F.lit(1)).alias("_likers"))
+    return likers.join(marks.where(F.col("_likers") > 1).drop("_likers"), keys)
+
+
+def likely_pairs(likers: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Each liker, as ``near``, with the friends ``far`` that may like the same.
+
+    Has all columns of ``likers`` and ``edges``; friends whose mark nobody set
+    on the comment are left out.
+    """
+    edges = from_quieter_end(edges, likers)
+    marked = with_marks(likers, keys)
+    return marked.join(edges, marked.user_id == edges.near).where(F.getbit("marks", _mark("far")) == 1)
+
+
 def liker_edges(
     likers: DataFrame,
     edges: DataFrame,
@@ -48,11 +78,10 @@ def liker_edges(
     optionally, ``since``. With both, a friendship belongs to a graph only
     when ``since <= limit``. Returns ``keys, src, dst``.
     """
-    edges = from_quieter_end(edges, likers)
-    cond = likers.user_id == edges.near
+    one_end = likely_pairs(likers, edges, keys)
     if limit and since:
-        cond = cond & (edges[since] <= likers[limit])
-    one_end = likers.join(edges, cond).select(*keys, "near", "far")
+        one_end = one_end.where(F.col(since) <= F.col(limit))
+    one_end = one_end.select(*keys, "near", "far")
     other_end = likers.select(*keys, F.col("user_id").alias("far"))
     both_ends = one_end.join(other_end, keys + ["far"], "left_semi")
     return both_ends.select(*keys, F.least("near", "far").alias("src"), F.greatest("near", "far").alias("dst")).distinct()
@@ -68,11 +97,10 @@ def timed_liker_edges(likers: DataFrame, edges: DataFrame) -> DataFrame:
     left out. Graphs of one comment at growing instants are nested, so this
     join runs once per comment rather than once per instant.
     """
-    edges = from_quieter_end(edges, likers)
-    cond = likers.user_id == edges.near
+    one_end = likely_pairs(likers, edges, ["comment_id"])
     if "end" in likers.columns:
-        cond = cond & (edges.since < likers.end)
-    one_end = likers.join(edges, cond).select("comment_id", "near", "far", F.greatest("liked_at", "since").alias("_a"))
+        one_end = one_end.where(F.col("since") < F.col("end"))
+    one_end = one_end.select("comment_id", "near", "far", F.greatest("liked_at", "since").alias("_a"))
     other = likers.select("comment_id", F.col("user_id").alias("far"), F.col("liked_at").alias("_b"))
     return one_end.join(other, ["comment_id", "far"]).select(
         "comment_id",

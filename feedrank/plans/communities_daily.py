@@ -43,8 +43,8 @@ class DailyCommunities:
     @cached_property
     def likers(self) -> DataFrame:
         """``day, comment_id, user_id``: that day's distinct likers of candidates."""
-        likes = self.feed.likes.select("day", "comment_id", "user_id").distinct()
-        return written(likes.join(self.candidates, KEYS, "left_semi"), "likers")
+        likes = self.feed.likes.select("day", "comment_id", "user_id").join(self.candidates, KEYS, "left_semi")
+        return written(likes.distinct(), "likers")
 
     @cached_property
     def edges(self) -> DataFrame:

@@ -208,3 +208,16 @@ def test_friendships_made_after_a_comments_end_are_left_out(spark):
     )
     edges = spark.createDataFrame([(1, 2, 15), (2, 3, 20)], "src long, dst long, since long")
     assert [tuple(r) for r in com.timed_liker_edges(likers, edges).collect()] == [(7, 1, 2, 15)]
+
+
+def test_friends_who_did_not_like_the_comment_leave_before_they_are_looked_up(spark):
+    """Two friends like comment 7, each with 500 friends who like comment 8."""
+    others = range(100, 600)
+    likers = spark.createDataFrame(
+        [(7, 1), (7, 2), *((8, user) for user in others)], "comment_id long, user_id long"
+    )
+    edges = spark.createDataFrame([(1, 2), *((end, user) for end in (1, 2) for user in others)], "src long, dst long")
+    met = com.likely_pairs(likers, edges, ["comment_id"]).select("comment_id", "near", "far").collect()
+    assert (7, 1, 2) in {(r.comment_id, *sorted((r.near, r.far))) for r in met}
+    assert len(met) < 100
+    assert [tuple(r) for r in com.liker_edges(likers, edges, ["comment_id"]).collect()] == [(7, 1, 2)]
