@@ -74,9 +74,9 @@ def liker_edges(
     """Friendships whose two ends both liked the comment of the same graph.
 
     ``likers`` has ``keys`` and ``user_id`` (one row per liker and graph)
-    and optionally a ``limit`` column; ``edges`` has ``src < dst`` and,
-    optionally, ``since``. With both, a friendship belongs to a graph only
-    when ``since <= limit``. Returns ``keys, src, dst``.
+    and optionally a ``limit`` column; ``edges`` has ``src < dst`` (one row per
+    friendship) and, optionally, ``since``. With both, a friendship belongs to
+    a graph only when ``since <= limit``. Returns ``keys, src, dst``.
     """
     one_end = likely_pairs(likers, edges, keys)
     if limit and since:
@@ -84,7 +84,7 @@ def liker_edges(
     one_end = one_end.select(*keys, "near", "far")
     other_end = likers.select(*keys, F.col("user_id").alias("far"))
     both_ends = one_end.join(other_end, keys + ["far"], "left_semi")
-    return both_ends.select(*keys, F.least("near", "far").alias("src"), F.greatest("near", "far").alias("dst")).distinct()
+    return both_ends.select(*keys, F.least("near", "far").alias("src"), F.greatest("near", "far").alias("dst"))
 
 
 def timed_liker_edges(likers: DataFrame, edges: DataFrame) -> DataFrame:
@@ -120,12 +120,16 @@ def group_sizes(components: DataFrame, keys: list[str]) -> DataFrame:
     return components.groupBy(*keys, "component").agg(F.count(F.lit(1)).alias("size"))
 
 
-def ranges(candidates: DataFrame, components: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys, range_size`` per candidate; 0 for a candidate without likers."""
-    best = group_sizes(components, keys).groupBy(*keys).agg(F.max("size").alias("_best"))
-    return candidates.select(*keys).join(best, keys, "left").select(
-        *keys, F.coalesce("_best", F.lit(0)).cast("long").alias("range_size")
-    )
+def ranges(candidates: DataFrame, likers: DataFrame, linked: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, range_size`` per candidate; 0 for a candidate without likers.
+
+    ``linked`` has the groups of those likers who have friends among them. The
+    others count 1 each, so only their graphs are read, not who they are.
+    """
+    sizes = group_sizes(linked, keys).select(*keys, F.col("size").alias("range_size"))
+    for rows, least in ((likers, 1), (candidates, 0)):
+        sizes = sizes.unionByName(rows.select(*keys, F.lit(least).cast("long").alias("range_size")))
+    return sizes.groupBy(*keys).agg(F.max("range_size").alias("range_size"))
 
 
 def largest_groups(components: DataFrame, keys: list[str]) -> DataFrame:

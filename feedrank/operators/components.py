@@ -121,21 +121,25 @@ def _star_labels(edges: DataFrame, keys: list[str], max_rounds: int) -> DataFram
     raise RuntimeError(f"components have not settled after {max_rounds} rounds")
 
 
-def _labels_by_size(links: DataFrame, keys: list[str], most: int, max_rounds: int) -> DataFrame:
-    """``keys, u, v``: nodes with their smallest; only crowded graphs take rounds."""
-    crowded = cut_lineage(links.groupBy(*keys).count().where(F.col("count") > most).select(*keys))
+def _labels_by_size(edges: DataFrame, keys: list[str], most: int, max_rounds: int) -> DataFrame:
+    """``keys, u, v``: every node with the smallest of its component.
+
+    Only crowded graphs take rounds.
+    """
+    crowded = cut_lineage(edges.groupBy(*keys).count().where(F.col("count") > most).select(*keys))
     some = not crowded.isEmpty()
-    small = links.join(crowded, keys, "left_anti") if some else links
+    small = edges.join(crowded, keys, "left_anti") if some else edges
     small = small.repartition(*keys).sortWithinPartitions(*keys)
-    labels = small.mapInArrow(_join_groups, StructType([links.schema[c] for c in [*keys, "u", "v"]]))
+    labels = small.mapInArrow(_join_groups, StructType([edges.schema[c] for c in [*keys, "u", "v"]]))
     if not some:
         return labels
-    large = cut_lineage(links.join(crowded, keys, "left_semi"))
-    return labels.unionByName(_star_labels(large, keys, max_rounds))
+    large = cut_lineage(_normalise(edges.join(crowded, keys, "left_semi"), keys, "u", "v"))
+    stars = _star_labels(large, keys, max_rounds)
+    centres = stars.select(*keys, F.col("v").alias("u"), "v").distinct()
+    return labels.unionByName(stars).unionByName(centres)
 
 
-def connected_components(
-    vertices: DataFrame,
+def linked_components(
     edges: DataFrame,
     keys: list[str],
     node: str = "user_id",
@@ -144,23 +148,48 @@ def connected_components(
     max_rounds: int = 200,
     most: int = GRAPH_EDGES,
 ) -> DataFrame:
-    """Label every vertex with the smallest node of its component.
+    """``keys, node, component`` of the nodes that have an edge to another node.
 
-    ``vertices`` has ``keys`` and ``node``; ``edges`` has ``keys``, ``src``
-    and ``dst`` with both ends among the vertices of the same graph. A vertex
-    without edges is a component of its own. Graphs of more than ``most`` edges
-    are spread over all tasks, as is the one graph that has no ``keys``. Returns
-    ``keys, node, component``.
+    ``edges`` has ``keys``, ``src`` and ``dst``; repeats add nothing. It is read
+    twice, so edges that take long to find should be stored. Graphs of more than
+    ``most`` edges are spread over all tasks.
     """
-    links = cut_lineage(_normalise(edges, keys, src, dst))
-    if keys:
-        labels = _labels_by_size(links, keys, most, max_rounds)
-    else:
-        labels = _star_labels(links, keys, max_rounds)
-    labels = labels.select(*keys, F.col("u").alias(node), F.col("v").alias("_label"))
+    links = edges.where(F.col(src) != F.col(dst)).select(*keys, F.col(src).alias("u"), F.col(dst).alias("v"))
+    labels = _labels_by_size(links, keys, most, max_rounds)
+    return labels.select(*keys, F.col("u").alias(node), F.col("v").alias("component"))
+
+
+def with_lone_nodes(vertices: DataFrame, linked: DataFrame, keys: list[str], node: str = "user_id") -> DataFrame:
+    """``linked`` components and the ``vertices`` outside them, each on its own."""
+    labels = linked.withColumnRenamed("component", "_label")
     return (
         vertices.select(*keys, node)
         .distinct()
         .join(labels, keys + [node], "left")
         .select(*keys, node, F.coalesce("_label", F.col(node)).alias("component"))
     )
+
+
+def connected_components(
+    vertices: DataFrame,
+    edges: DataFrame,
+    keys: list[str],
+    node: str = "user_id",
+    src: str = "src",
+    dst: str = "dst",
+    max_rounds: int = 200,
+    most: int = GRAPH_EDGES,
+) -> DataFrame:
+    """Label every vertex with the smallest node of its component.
+
+    ``vertices`` has ``keys`` and ``node``; ``edges``, as described at
+    :func:`linked_components`, has both ends among the vertices of the same
+    graph. A vertex without edges is a component of its own. The one graph that
+    has no ``keys`` is spread over all tasks. Returns ``keys, node, component``.
+    """
+    if keys:
+        linked = linked_components(edges, keys, node, src, dst, max_rounds, most)
+    else:
+        labels = _star_labels(cut_lineage(_normalise(edges, keys, src, dst)), keys, max_rounds)
+        linked = labels.select(F.col("u").alias(node), F.col("v").alias("component"))
+    return with_lone_nodes(vertices, linked, keys, node)

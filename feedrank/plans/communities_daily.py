@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedrank.llm.storage import written
 from feedrank.operators import communities as com
 from feedrank.operators import dedup
+from feedrank.operators.components import linked_components, with_lone_nodes
 from feedrank.operators.ranking import list_changes, ranked_lists, top_k_per_group
 from feedrank.plans.posts_daily import day_numbers
 from feedrank.session import cut_lineage
@@ -28,8 +29,9 @@ KEYS = ["day", "comment_id"]
 class DailyCommunities:
     """Candidates, liker graphs, groups and ranges of every day.
 
-    Likers, their friendships and groups are stored once, since each of them
-    is read by several later steps.
+    Likers, their friendships and the groups that these form are stored once,
+    since each of them is read by several later steps. Likers without friends in
+    a graph are most of them and are not stored again.
     """
 
     def __init__(self, feed: Feed) -> None:
@@ -56,13 +58,24 @@ class DailyCommunities:
         edges = com.liker_edges(self.likers, self.edges, KEYS, limit="day", since="first_day")
         return written(edges, "liker-edges")
 
+    @cached_property
+    def linked(self) -> DataFrame:
+        """``day, comment_id, user_id, component`` of likers with friends there."""
+        return written(linked_components(self.sub_edges, KEYS), "liker-groups")
+
     @cached_property
     def components(self) -> DataFrame:
-        return written(com.liker_components(self.likers, self.sub_edges, KEYS), "liker-groups")
+        """``day, comment_id, user_id, component`` of every liker."""
+        return with_lone_nodes(self.likers, self.linked, KEYS)
+
+    def components_of(self, graphs: DataFrame) -> DataFrame:
+        """The rows of ``components`` in ``graphs`` (``day, comment_id``) only."""
+        likers, linked = (df.join(graphs.select(*KEYS), KEYS, "left_semi") for df in (self.likers, self.linked))
+        return with_lone_nodes(likers, linked, KEYS)
 
     @cached_property
     def ranges(self) -> DataFrame:
-        return com.ranges(self.candidates, self.components, KEYS)
+        return com.ranges(self.candidates, self.likers, self.linked, KEYS)
 
     def top(self, k: int = 5) -> DataFrame:
         return top_k_per_group(self.ranges, ["day"], com.community_order(), k).select(
@@ -74,9 +87,7 @@ class DailyCommunities:
 
         With ``keys_filter`` (``day, comment_id`` rows), only those graphs.
         """
-        comps = self.components
-        if keys_filter is not None:
-            comps = comps.join(keys_filter.select(*KEYS), KEYS, "left_semi")
+        comps = self.components if keys_filter is None else self.components_of(keys_filter)
         per = comps.groupBy(*KEYS, "component").agg(
             F.array_sort(F.collect_list("user_id")).alias("members")
         )

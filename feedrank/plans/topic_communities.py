@@ -46,7 +46,7 @@ def hot_topic_communities(spark: SparkSession, folder: str, k: int = 3) -> DataF
     people = cut_lineage(discussions(feed, k))
     links = dedup.friend_pairs(feed.friendships).groupBy("src", "dst").agg(F.min("day").alias("since"))
     writers = people.select(*TOPIC, "user_id", F.col("day").alias("limit"))
-    edges = com.liker_edges(writers, links, TOPIC, limit="limit", since="since")
+    edges = cut_lineage(com.liker_edges(writers, links, TOPIC, limit="limit", since="since"))
     groups = cut_lineage(com.liker_components(people, edges, TOPIC))
     largest = groups.join(com.largest_groups(groups, TOPIC), [*TOPIC, "component"], "left_semi")
     return people.join(largest.select(*TOPIC, "user_id"), [*TOPIC, "user_id"], "left_semi").select(

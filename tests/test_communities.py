@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedrank.operators import communities as com
-from feedrank.operators.components import connected_components
+from feedrank.operators.components import connected_components, linked_components
 from feedrank.plans import communities_daily as cd
 from feedrank.plans import communities_event as ce
 from feedrank.sources.feed import Feed
@@ -140,6 +140,19 @@ def test_liker_graphs_are_stored_once_for_all_later_steps(spark):
     assert dc.likers.inputFiles() and dc.sub_edges.inputFiles() and dc.components.inputFiles()
 
 
+def test_likers_without_friends_are_not_stored_again(spark):
+    """Two friends among 50 likers of comment 7; nobody likes comment 8."""
+    graph = [(1, 7, 1, 2)]
+    likers = spark.createDataFrame([(1, 7, u) for u in range(1, 51)], "day long, comment_id long, user_id long")
+    linked = linked_components(spark.createDataFrame(graph, "day long, comment_id long, src long, dst long"), cd.KEYS)
+    assert sorted(tuple(r) for r in linked.collect()) == [(1, 7, 1, 1), (1, 7, 2, 1)]
+    candidates = spark.createDataFrame([(1, 7), (1, 8), (2, 9)], "day long, comment_id long")
+    likers = likers.union(spark.createDataFrame([(2, 9, 5)], likers.schema))
+    assert sorted(tuple(r) for r in com.ranges(candidates, likers, linked, cd.KEYS).collect()) == [
+        (1, 7, 2), (1, 8, 0), (2, 9, 1),
+    ]
+
+
 def test_community_members_are_the_largest_group(spark, tiny):
     members = {}
     for r in cd.community_members(spark, tiny).collect():
