@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from feedrank.functions.instants import DEFAULT_ORIGIN, MICROS_PER_DAY, duration_micros, to_micros
 from feedrank.functions.scores import ceil_div
+from feedrank.llm.storage import written
 from feedrank.operators import communities as com
 from feedrank.operators import dedup
 from feedrank.operators.range_steps import range_intervals
 from feedrank.operators.ranking import top_k_per_group
-from feedrank.session import cut_lineage
 from feedrank.sources.feed import Feed, load_feed
 
 DEFAULT_AS_OF = "2025-04-02 00:00:00"
@@ -72,15 +72,19 @@ class WindowCommunities:
             .select("t", "comment_id", self._at(F.col("t")).alias("at"))
         )
 
+    def _so_far(self, rows: DataFrame) -> DataFrame:
+        """``rows`` by the last instant; later ones leave before any is moved."""
+        return rows.where(F.col("ts") <= self._at(F.lit(self.last)))
+
     @cached_property
     def likes(self) -> DataFrame:
         """``comment_id, user_id, at``: first likes (micros) of the candidates."""
-        likes = self.feed.likes.join(self.candidates.select("comment_id").distinct(), "comment_id", "left_semi")
+        likes = self._so_far(self.feed.likes).join(self.candidates.select("comment_id").distinct(), "comment_id", "left_semi")
         return likes.groupBy("comment_id", "user_id").agg(F.unix_micros(F.min("ts")).alias("at"))
 
     @cached_property
     def friends(self) -> DataFrame:
-        edges = dedup.undirected_edges(self.feed.friendships)
+        edges = dedup.undirected_edges(self._so_far(self.feed.friendships))
         return edges.select("src", "dst", F.unix_micros("first_ts").alias("since"))
 
     @cached_property
@@ -96,9 +100,9 @@ class WindowCommunities:
         followed once through time and read at each instant.
         """
         at = F.unix_micros("at")
-        candidates = cut_lineage(self.candidates.withColumn("at", at))
+        candidates = written(self.candidates.withColumn("at", at), "candidates")
         counted = candidates.groupBy("comment_id").agg(F.min("at").alias("start"), (F.max("at") + 1).alias("end"))
-        likes = cut_lineage(self.likes)
+        likes = written(self.likes, "likes")
         steps = range_intervals(counted, likes, self.friends)
         sizes = candidates.join(steps, "comment_id").where((F.col("at") >= F.col("start")) & (F.col("at") < F.col("end")))
         # Likes are counted by the first instant that sees them, then added up.

@@ -8,12 +8,13 @@ import random
 import brute
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedrank.operators import communities as com
 from feedrank.operators.components import connected_components, linked_components
 from feedrank.plans import communities_daily as cd
 from feedrank.plans import communities_event as ce
-from feedrank.sources.feed import Feed
+from feedrank.sources.feed import Feed, load_feed
 from feedrank.streaming import daystate
 
 UTC = dt.timezone.utc
@@ -234,3 +235,12 @@ def test_friends_who_did_not_like_the_comment_leave_before_they_are_looked_up(sp
     assert (7, 1, 2) in {(r.comment_id, *sorted((r.near, r.far))) for r in met}
     assert len(met) < 100
     assert [tuple(r) for r in com.liker_edges(likers, edges, ["comment_id"]).collect()] == [(7, 1, 2)]
+
+
+def test_likes_and_friendships_after_the_last_instant_leave_first(spark, tiny):
+    feed, at = load_feed(spark, tiny), dt.datetime(2025, 3, 20, tzinfo=UTC)
+    wc = ce.WindowCommunities(feed, 0, 0, origin="2025-03-20 00:00:00")
+    micros = int(at.timestamp()) * 1_000_000
+    assert feed.likes.where(F.col("ts") > F.lit(at)).count() and feed.friendships.where(F.col("ts") > F.lit(at)).count()
+    assert 0 < wc.likes.agg(F.max("at")).first()[0] <= micros
+    assert 0 < wc.friends.agg(F.max("since")).first()[0] <= micros
