@@ -99,8 +99,9 @@ class WordEncoder:
     then carry that space, and the few texts with wide gaps, where a cut could
     change the result, are encoded whole.
 
-    Words stay known from batch to batch. The store starts anew once it holds
-    ``capacity`` words, which bounds memory and changes no result.
+    Words stay known from batch to batch. Once the store holds ``capacity``
+    words, only those that came back in a later batch stay, which bounds memory
+    and changes no result.
     """
 
     #: Words given to the tokenizer as one text, to save its cost per text.
@@ -116,11 +117,20 @@ class WordEncoder:
         self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.width[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.mark = self._ids([self.MARK])[0]
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        #: In how many batches each known word occurred.
+        self.uses = np.zeros(0, np.int32)
+
+    def _forget(self) -> None:
+        """Keep the words that came back; none if they fill half of the store."""
+        kept = np.flatnonzero(self.uses > 1)
+        if 2 * len(kept) > self.capacity:
+            kept = kept[:0]
+        words = list(self.known)
+        self.known = {words[place]: number for number, place in enumerate(kept.tolist())}
+        self.ids, self.starts = spread(kept, self.ids, self.starts)
+        self.uses = np.ones(len(kept), np.int32)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -161,6 +171,7 @@ class WordEncoder:
         )
         counts = np.concatenate([counts, np.array([len(one) for one in others], np.int64)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int32)])
 
     def _places(self, words: list[str]) -> np.ndarray:
         if len(self.known) > self.capacity:
@@ -168,7 +179,9 @@ class WordEncoder:
         new = [word for word in words if word not in self.known]
         if new:
             self._learn(new)
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        places = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self.uses[places] += 1
+        return places
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of ``texts`` and the offsets of each text in them."""
@@ -178,7 +191,7 @@ class WordEncoder:
             whole = pc.match_substring_regex(texts, _WIDE_GAP).to_numpy(zero_copy_only=False)
         rest = pc.if_else(pa.array(whole), "", texts) if whole.any() else texts
         pieces, codes, offsets = distinct_pieces(rest)
-        words = pieces.to_pylist()
+        words = pieces.to_numpy(zero_copy_only=False).tolist()
         if self.keeps_spaces:
             # A text's first piece has no space before it.
             first = np.zeros(len(codes), bool)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 
 from feedrank.llm import bpe, curve_shards, main_text, packing, samples, shingle_join, token_shards
-from feedrank.llm.words import load_tokenizer
+from feedrank.llm.words import WordEncoder, load_tokenizer
 
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -233,3 +233,16 @@ def test_many_near_copies_equal_brute_force(spark):
 def test_encoder_takes_empty_batches():
     ids, starts = bpe.WordBpe(WORD_BPE).encode(pa.array([None], pa.string()))
     assert not len(ids) and starts.tolist() == [0, 0]
+
+
+def test_words_that_come_back_are_encoded_once():
+    encoder, learned = WordEncoder(BYTE_BPE, True, capacity=40), []
+    learn = encoder._learn
+    encoder._learn = lambda words: learned.extend(words) or learn(words)
+    for batch in range(8):
+        numbers = " ".join(str(100 * batch + i) for i in range(30))
+        text = f"to be or not to be {numbers}"
+        ids, _ = encoder(pa.array([text]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) < 100
+    assert learned.count(" be") == 1
