@@ -180,7 +180,7 @@ def community_members(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
     """Members of the largest friend group behind each daily winner."""
     dc = DailyCommunities(load_feed(spark, folder))
     top = cut_lineage(dc.top(k).where(F.col("range_size") > 0))
-    comps = dc.components.join(top.select(*KEYS), KEYS, "left_semi")
+    comps = cut_lineage(dc.components_of(top))
     largest = com.largest_groups(comps, KEYS)
     return (
         comps.join(largest, KEYS + ["component"], "left_semi")

@@ -171,6 +171,14 @@ def test_community_members_are_the_largest_group(spark, tiny):
         assert members[key] == groups[best] and len(members[key]) == size
 
 
+def test_members_are_looked_up_in_the_graphs_of_winners_only(spark, tiny, monkeypatch):
+    asked, of = [], cd.DailyCommunities.components_of
+    monkeypatch.setattr(cd.DailyCommunities, "components_of", lambda dc, graphs: asked.append(graphs.count()) or of(dc, graphs))
+    monkeypatch.setattr(cd.DailyCommunities, "components", None)
+    found = cd.community_members(spark, tiny, k=1).select("day").distinct().count()
+    assert asked == [found]
+
+
 def test_community_ranking_changes_follow_lists(spark, tiny):
     top = cd.top_communities_daily(spark, tiny).collect()
     last = max(r.day for r in spark.read.parquet(f"{tiny}/feed_comments.parquet").select("day").collect())
